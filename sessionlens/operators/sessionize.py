@@ -12,20 +12,28 @@ Why not one window per key
 ``Window.partitionBy(key).orderBy(t)`` puts every hit of a key into one task.
 A proxy or crawler address can hold a large share of all rows, and a window
 partition cannot be split by adaptive execution.  The numbering here is
-instead computed in three bounded steps:
+instead computed in bounded steps:
 
 1. Collapse hits to one row per ``(key, second)``.  The grouping includes the
    second, so a hot key spreads over all shuffle partitions, and the partial
-   aggregate combines repeats before the shuffle.  A key has at most one row
-   per second of the logged period, whatever its traffic.
-2. Order the seconds inside ``(key, time bucket)`` groups.  A group holds at
-   most ``bucket_seconds`` rows, so no task sees more than that per key and
-   bucket.  The gaps and session openings inside a bucket come out here; only
-   the first second of each bucket still needs its predecessor.
-3. Summarize each bucket to one row (first and last second, openings) and run
-   a running sum over a key's buckets: that gives each bucket's first session
-   number.  This table has one row per active hour of a key, small next to the
-   hits, and is joined back on ``(key, bucket)``.
+   aggregate combines repeats before the shuffle.
+2. Order the seconds inside ``(key, hour bucket)`` groups.  A group holds at
+   most ``bucket_seconds`` rows.  Gaps inside the bucket cut it into session
+   fragments, numbered from 0 within the bucket.
+3. Summarize each fragment to one row: first and last second and the
+   measures.  A fragment is either a whole session or a piece of one that
+   crosses a bucket edge; a bucket holds at most
+   ``bucket_seconds / gap_seconds + 1`` fragments, so a key has only a few
+   per hour of activity.
+4. Run gaps and islands over a key's fragments in time order: a fragment
+   opens a session when its first second lies more than the threshold after
+   the previous fragment's last second.  The running count of openings is the
+   session number.
+
+Session summaries group the numbered fragments by session, so the whole
+chain is scan, two shuffles of per-second rows, and one shuffle of fragments,
+with no join.  Per-hit numbers join the fragment numbers back on
+``(key, bucket, fragment)`` and then the hits on ``(key, second)``.
 
 The result equals the single-window definition exactly, for any input order
 or partitioning.
@@ -96,57 +104,66 @@ def merge_second_profiles(profiles: DataFrame, key: str | Sequence[str]) -> Data
     )
 
 
-def number_seconds(
+def fragments(
     seconds: DataFrame,
     key: str | Sequence[str],
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add ``session_id`` to a table with one row per key and second.
+    """Add ``_bucket`` and ``_frag`` (fragment number within the bucket) to per-second rows.
 
-    ``seconds`` needs the key columns, ``epoch_s`` and ``n_hits`` (hits in
-    that second; it is the session number of the NULL-time row).  Other
-    columns are carried through.
+    ``seconds`` holds one row per key and second (``epoch_s``; NULL for the
+    key's NULL-time hits); other columns are carried through.
     """
     keys = _keys(key)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("epoch_s")
     s = seconds.withColumn("_bucket", _bucket(F.col("epoch_s"), bucket_seconds))
-    s = s.withColumn("_prev", F.lag("epoch_s").over(in_bucket))
-    s = s.withColumn(
-        "_open",
-        F.when(
-            F.col("_prev").isNotNull() & ((F.col("epoch_s") - F.col("_prev")) > F.lit(gap_seconds)), 1
-        ).otherwise(0),
-    )
-    s = s.withColumn(
-        "_inner",
-        F.sum("_open").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
+    prev = F.lag("epoch_s").over(in_bucket)
+    cut = F.when(prev.isNotNull() & ((F.col("epoch_s") - prev) > F.lit(gap_seconds)), 1).otherwise(0)
+    s = s.withColumn("_cut", cut)
+    return s.withColumn(
+        "_frag", F.sum("_cut").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).drop("_cut")
 
-    by_key = Window.partitionBy(*keys).orderBy("_bucket")
-    buckets = s.groupBy(*keys, "_bucket").agg(
-        F.min("epoch_s").alias("_bmin"),
-        F.max("epoch_s").alias("_bmax"),
-        F.max("_inner").alias("_binner"),
-        F.sum("n_hits").alias("_bhits"),
-    )
-    buckets = buckets.withColumn("_pmax", F.lag("_bmax").over(by_key))
-    first = (
-        F.when(F.col("_bucket") == F.lit(_NULL_SLOT), F.col("_bhits"))
-        .when(F.col("_pmax").isNull(), F.lit(1))
-        .when((F.col("_bmin") - F.col("_pmax")) > F.lit(gap_seconds), F.lit(1))
+
+def number_fragments(frags: DataFrame, key: str | Sequence[str], gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Add ``session_id`` to one row per fragment (``_lo``, ``_hi``, ``_n_hits`` needed).
+
+    The NULL-time fragment of a key holds its ``k`` NULL-time hits; it sorts
+    first and gets session ``k``, and the key's timed sessions count on.
+    """
+    keys = _keys(key)
+    by_key = Window.partitionBy(*keys).orderBy("_bucket", "_frag")
+    prev_hi = F.lag("_hi").over(by_key)
+    opens = (
+        F.when(F.col("_bucket") == F.lit(_NULL_SLOT), F.col("_n_hits"))
+        .when(prev_hi.isNull() | ((F.col("_lo") - prev_hi) > F.lit(gap_seconds)), F.lit(1))
         .otherwise(F.lit(0))
     )
-    buckets = buckets.withColumn("_contrib", first + F.col("_binner"))
-    buckets = buckets.withColumn(
-        "_through",
-        F.sum("_contrib").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    buckets = buckets.select(*keys, "_bucket", (F.col("_through") - F.col("_binner")).alias("_base"))
+    numbered = frags.withColumn("_opens", opens)
+    running = F.sum("_opens").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return numbered.withColumn("session_id", running.cast("bigint")).drop("_opens")
 
-    out = s.join(buckets, on=[*keys, "_bucket"], how="inner")
-    out = out.withColumn("session_id", (F.col("_base") + F.col("_inner")).cast("bigint"))
-    return out.drop("_bucket", "_prev", "_open", "_inner", "_base")
+
+def number_seconds(
+    seconds: DataFrame,
+    key: str | Sequence[str],
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``session_id`` to a table with one row per key and second.
+
+    ``seconds`` needs the key columns, ``epoch_s`` and ``n_hits`` (hits in
+    that second; it is the session number of the NULL-time row).  Other
+    columns are carried through.
+    """
+    keys = _keys(key)
+    s = fragments(seconds, keys, gap_seconds, bucket_seconds)
+    frags = s.groupBy(*keys, "_bucket", "_frag").agg(
+        F.min("epoch_s").alias("_lo"), F.max("epoch_s").alias("_hi"), F.sum("n_hits").alias("_n_hits")
+    )
+    ids = number_fragments(frags, keys, gap_seconds).select(*keys, "_bucket", "_frag", "session_id")
+    return s.join(ids, on=[*keys, "_bucket", "_frag"], how="inner").drop("_bucket", "_frag")
 
 
 def second_gaps(

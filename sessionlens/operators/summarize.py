@@ -17,43 +17,54 @@ from sessionlens.operators.sessionize import (
     DEFAULT_BUCKET_SECONDS,
     _keys,
     attach_sessions,
-    number_seconds,
+    fragments,
+    number_fragments,
     second_profile,
     session_map,
 )
 from sessionlens.schema import DEFAULT_GAP_SECONDS, SESSION_MEASURES
 
 
-def summarize_profiles(numbered: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Session summaries from numbered second profiles.
+def session_summaries(
+    hits: DataFrame,
+    key: str | Sequence[str] = "ip",
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Summarize each session of ``key`` over prepared hits.
 
     One row per key and ``session_id``: ``total_requests`` (non-NULL URLs,
-    repeats included), ``start_time`` and ``end_time``, ``duration`` (last minus
-    first whole second), and the summed ``processing_time`` and
+    repeats included), ``start_time`` and ``end_time``, ``duration`` (last
+    minus first whole second), and the summed ``processing_time`` and
     ``bytes_exchanged`` (NULLs skipped, NULL when all are NULL).  A one-hit
     session lasts 0; the NULL-time session has NULL times and duration.
+
+    The plan is a straight chain with no join: per-second profiles, session
+    fragments per hour bucket, fragment numbering per key, then one
+    aggregation per session; every measure composes exactly along it.
     """
     keys = _keys(key)
-    return numbered.groupBy(*keys, "session_id").agg(
+    s = fragments(second_profile(hits, keys), keys, gap_seconds, bucket_seconds)
+    frags = s.groupBy(*keys, "_bucket", "_frag").agg(
+        F.min("epoch_s").alias("_lo"),
+        F.max("epoch_s").alias("_hi"),
+        F.sum("n_hits").alias("_n_hits"),
+        F.sum("n_urls").alias("n_urls"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("proc_sum").alias("proc_sum"),
+        F.sum("bytes_sum").alias("bytes_sum"),
+    )
+    numbered = number_fragments(frags, keys, gap_seconds)
+    sessions = numbered.groupBy(*keys, "session_id").agg(
         F.sum("n_urls").cast("bigint").alias("total_requests"),
         F.min("first_ts").alias("start_time"),
         F.max("last_ts").alias("end_time"),
-        (F.max("epoch_s") - F.min("epoch_s")).cast("bigint").alias("duration"),
+        (F.max("_hi") - F.min("_lo")).cast("bigint").alias("duration"),
         F.sum("proc_sum").cast("double").alias("processing_time"),
         F.sum("bytes_sum").cast("bigint").alias("bytes_exchanged"),
     )
-
-
-def session_summaries(
-    hits: DataFrame,
-    key: str | Sequence[str] = "ip",
-    gap_seconds: int = DEFAULT_GAP_SECONDS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
-    """Summarize each session of ``key`` over prepared hits (see :func:`summarize_profiles`)."""
-    keys = _keys(key)
-    numbered = number_seconds(second_profile(hits, keys), keys, gap_seconds, bucket_seconds)
-    return summarize_profiles(numbered, keys).select(*keys, "session_id", *SESSION_MEASURES)
+    return sessions.select(*keys, "session_id", *SESSION_MEASURES)
 
 
 def session_urls(
