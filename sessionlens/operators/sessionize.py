@@ -32,8 +32,9 @@ instead computed in bounded steps:
 
 Session summaries group the numbered fragments by session, so the whole
 chain is scan, two shuffles of per-second rows, and one shuffle of fragments,
-with no join.  Per-hit numbers join the fragment numbers back on
-``(key, bucket, fragment)`` and then the hits on ``(key, second)``.
+with no join.  Per-hit numbers expand each numbered fragment into the minutes
+it covers (a minute meets at most one fragment of a key) and join the hits on
+``(key, minute)``: one match per hit, spread by minute across tasks.
 
 The result equals the single-window definition exactly, for any input order
 or partitioning.
@@ -54,6 +55,10 @@ from sessionlens.schema import DEFAULT_GAP_SECONDS
 # Width of the time buckets that bound a window partition, in seconds.
 DEFAULT_BUCKET_SECONDS = 3600
 
+# Width of the slices that carry session numbers back to hits, in seconds;
+# it divides the bucket width and is far below the inactivity threshold.
+SLICE_SECONDS = 60
+
 # Stand-in bucket and second for NULL times: below every real value, so the
 # NULL-time group sorts first and can take part in equi-joins.
 _NULL_SLOT = -(2**63)
@@ -63,10 +68,6 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _slot(epoch_s: Column) -> Column:
-    return F.coalesce(epoch_s, F.lit(_NULL_SLOT))
-
-
 def _bucket(epoch_s: Column, bucket_seconds: int) -> Column:
     return F.coalesce(F.floor(epoch_s / F.lit(bucket_seconds)), F.lit(_NULL_SLOT))
 
@@ -158,35 +159,55 @@ def number_seconds(
     columns are carried through.
     """
     keys = _keys(key)
-    s = fragments(seconds, keys, gap_seconds, bucket_seconds)
-    frags = s.groupBy(*keys, "_bucket", "_frag").agg(
-        F.min("epoch_s").alias("_lo"), F.max("epoch_s").alias("_hi"), F.sum("n_hits").alias("_n_hits")
-    )
-    ids = number_fragments(frags, keys, gap_seconds).select(*keys, "_bucket", "_frag", "session_id")
-    return s.join(ids, on=[*keys, "_bucket", "_frag"], how="inner").drop("_bucket", "_frag")
+    width = slice_width(gap_seconds, bucket_seconds)
+    slices = session_slices(numbered_fragments(seconds, keys, gap_seconds, bucket_seconds), keys, width)
+    return attach_sessions(seconds, slices, keys, width)
 
 
-def second_gaps(
+def numbered_fragments(
     seconds: DataFrame,
     key: str | Sequence[str],
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add ``gap``: seconds since the key's previous timed second.
+    """One row per session fragment: key, ``_bucket``, ``_lo``, ``_hi`` and ``session_id``."""
+    keys = _keys(key)
+    s = fragments(seconds, keys, gap_seconds, bucket_seconds)
+    frags = s.groupBy(*keys, "_bucket", "_frag").agg(
+        F.min("epoch_s").alias("_lo"), F.max("epoch_s").alias("_hi"), F.sum("n_hits").alias("_n_hits")
+    )
+    return number_fragments(frags, keys, gap_seconds).select(*keys, "_bucket", "_lo", "_hi", "session_id")
+
 
-    Only timed rows are returned; the key's first timed second gets NULL.  The
-    same bucketed plan as :func:`number_seconds` keeps hot keys spread out.
+def slice_width(gap_seconds: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> int:
+    """Slice width for a threshold: a minute, or one second when the threshold is shorter.
+
+    A slice must not be wider than the threshold (so it meets one fragment)
+    and must divide the bucket width (so it never crosses a bucket edge).
+    """
+    width = SLICE_SECONDS if gap_seconds >= SLICE_SECONDS else 1
+    if bucket_seconds % width:
+        raise ValueError(f"bucket_seconds must be a multiple of {width}")
+    return width
+
+
+def _slice(epoch_s: Column, width: int) -> Column:
+    return F.coalesce(F.floor(epoch_s / F.lit(width)), F.lit(_NULL_SLOT))
+
+
+def session_slices(numbered: DataFrame, key: str | Sequence[str], width: int = SLICE_SECONDS) -> DataFrame:
+    """The session of each minute a key was active: key, ``_slice`` and ``session_id``.
+
+    Two fragments of a key lie more than the threshold apart, so a minute
+    overlaps at most one of them, and minutes never cross a bucket edge.  A
+    fragment covers at most a bucket's worth of minutes.  The NULL-time
+    fragment has the NULL slot.
     """
     keys = _keys(key)
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("epoch_s")
-    s = seconds.where(F.col("epoch_s").isNotNull())
-    s = s.withColumn("_bucket", _bucket(F.col("epoch_s"), bucket_seconds))
-    s = s.withColumn("_prev", F.lag("epoch_s").over(in_bucket))
-    by_key = Window.partitionBy(*keys).orderBy("_bucket")
-    edges = s.groupBy(*keys, "_bucket").agg(F.max("epoch_s").alias("_bmax"))
-    edges = edges.select(*keys, "_bucket", F.lag("_bmax").over(by_key).alias("_pmax"))
-    out = s.join(edges, on=[*keys, "_bucket"], how="inner")
-    out = out.withColumn("gap", F.col("epoch_s") - F.coalesce(F.col("_prev"), F.col("_pmax")))
-    return out.drop("_bucket", "_prev", "_pmax")
+    covered = F.when(F.col("_lo").isNull(), F.array(F.lit(_NULL_SLOT))).otherwise(
+        F.sequence(F.floor(F.col("_lo") / F.lit(width)), F.floor(F.col("_hi") / F.lit(width)))
+    )
+    return numbered.select(*keys, F.explode(covered).alias("_slice"), "session_id")
 
 
 def session_map(
@@ -195,22 +216,30 @@ def session_map(
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """One row per key and second of ``hits`` with its ``session_id``."""
+    """One row per key and active slice (a minute by default) of ``hits`` with its ``session_id``.
+
+    Join it to rows with :func:`attach_sessions` using the same ``gap_seconds``.
+    """
     keys = _keys(key)
     seconds = hits.groupBy(*keys, "epoch_s").agg(F.count(F.lit(1)).alias("n_hits"))
-    return number_seconds(seconds, keys, gap_seconds, bucket_seconds).select(*keys, "epoch_s", "session_id")
+    width = slice_width(gap_seconds, bucket_seconds)
+    return session_slices(numbered_fragments(seconds, keys, gap_seconds, bucket_seconds), keys, width)
 
 
 def attach_sessions(
     rows: DataFrame,
-    sessions: DataFrame,
+    slices: DataFrame,
     key: str | Sequence[str],
+    width: int = SLICE_SECONDS,
 ) -> DataFrame:
-    """Join a key-and-second session map onto rows, NULL times included."""
+    """Join session numbers onto rows by key and minute, NULL times included.
+
+    The join key includes the minute, so a hot key's rows spread over many
+    tasks, and each row meets exactly one session row.
+    """
     keys = _keys(key)
-    m = sessions.select(*keys, _slot(F.col("epoch_s")).alias("_slot"), "session_id")
-    r = rows.withColumn("_slot", _slot(F.col("epoch_s")))
-    return r.join(m, on=[*keys, "_slot"], how="inner").drop("_slot")
+    r = rows.withColumn("_slice", _slice(F.col("epoch_s"), width))
+    return r.join(slices, on=[*keys, "_slice"], how="inner").drop("_slice")
 
 
 def sessionize(
@@ -226,7 +255,8 @@ def sessionize(
     """
     keys = _keys(key)
     cols = hits.columns
-    out = attach_sessions(hits, session_map(hits, keys, gap_seconds, bucket_seconds), keys)
+    width = slice_width(gap_seconds, bucket_seconds)
+    out = attach_sessions(hits, session_map(hits, keys, gap_seconds, bucket_seconds), keys, width)
     return out.select(*cols, "session_id")
 
 

@@ -21,6 +21,7 @@ from sessionlens.operators.sessionize import (
     number_fragments,
     second_profile,
     session_map,
+    slice_width,
 )
 from sessionlens.schema import DEFAULT_GAP_SECONDS, SESSION_MEASURES
 
@@ -75,12 +76,13 @@ def session_urls(
 ) -> DataFrame:
     """Distinct ``(key, session_id, url)`` rows; a NULL URL is one value.
 
-    URLs are reduced to distinct ``(key, second, url)`` rows before the session
-    numbers are joined on, so the full hits are never shuffled.
+    URLs are reduced to distinct ``(key, minute, url)`` rows before the
+    session numbers are joined on, so the full hits are never shuffled.
     """
     keys = _keys(key)
-    urls = hits.select(*keys, "epoch_s", "url").distinct()
-    numbered = attach_sessions(urls, session_map(hits, keys, gap_seconds, bucket_seconds), keys)
+    width = slice_width(gap_seconds, bucket_seconds)
+    urls = hits.select(*keys, (F.floor(F.col("epoch_s") / F.lit(width)) * F.lit(width)).alias("epoch_s"), "url")
+    numbered = attach_sessions(urls.distinct(), session_map(hits, keys, gap_seconds, bucket_seconds), keys, width)
     return numbered.select(*keys, "session_id", "url").distinct()
 
 
