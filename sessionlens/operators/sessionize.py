@@ -210,6 +210,30 @@ def session_slices(numbered: DataFrame, key: str | Sequence[str], width: int = S
     return numbered.select(*keys, F.explode(covered).alias("_slice"), "session_id")
 
 
+def second_gaps(
+    seconds: DataFrame,
+    key: str | Sequence[str],
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``gap``: seconds since the key's previous timed second.
+
+    Only timed rows are returned; the key's first timed second gets NULL.  The
+    same hour buckets as :func:`fragments` keep hot keys spread out; only
+    the first second of a bucket looks up the previous bucket's last second.
+    """
+    keys = _keys(key)
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("epoch_s")
+    s = seconds.where(F.col("epoch_s").isNotNull())
+    s = s.withColumn("_bucket", _bucket(F.col("epoch_s"), bucket_seconds))
+    s = s.withColumn("_prev", F.lag("epoch_s").over(in_bucket))
+    by_key = Window.partitionBy(*keys).orderBy("_bucket")
+    edges = s.groupBy(*keys, "_bucket").agg(F.max("epoch_s").alias("_bmax"))
+    edges = edges.select(*keys, "_bucket", F.lag("_bmax").over(by_key).alias("_pmax"))
+    out = s.join(edges, on=[*keys, "_bucket"], how="inner")
+    out = out.withColumn("gap", F.col("epoch_s") - F.coalesce(F.col("_prev"), F.col("_pmax")))
+    return out.drop("_bucket", "_prev", "_pmax")
+
+
 def session_map(
     hits: DataFrame,
     key: str | Sequence[str],
