@@ -123,6 +123,9 @@ def sessions_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summaries(spark, data_dir, "id")
 
 
+ORDERED_SESSIONS_SQL = SESSIONS_BY_IP_SQL + "\nORDER BY ip, session_id"
+
+
 def ordered_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """IP session summaries in report order: by IP, then session number."""
     return summarize.order_sessions(_summaries(spark, data_dir, "ip"), "ip")

@@ -109,7 +109,8 @@ def run_pass(
             run.paths[name] = path
             run.schemas[name] = df.schema
         label = "ips" if key == "ip" else "visitors"
-        run.figures[f"distinct_{label}"] = _one_value(profile.distinct_count(hits.select(key), key, "n"))
+        # Every hit lies in exactly one session, so the sessions hold every key once or more.
+        run.figures[f"distinct_{label}"] = _one_value(profile.distinct_count(sessions.select(key), key, "n"))
         run.figures[f"overall_duration_by_{'ip' if key == 'ip' else 'visitor'}"] = _one_value(
             engagement.overall_average_duration(sessions)
         )

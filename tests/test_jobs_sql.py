@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pytest
 
-from sessionlens.jobs import hits, profile, sessions
+from sessionlens.jobs import hits, logs, profile, sessions
 from tests.compare import assert_same
 
 CASES = [
@@ -77,5 +77,9 @@ def test_ranking_matches_sql_in_order(spark, request, sample, module, name):
 
 
 def test_ordered_sessions_in_report_order(spark, small_dir):
-    sql = sessions.SESSIONS_BY_IP_SQL + " ORDER BY ip, session_id"
-    assert_same(sessions.ordered_sessions(spark, small_dir), small_dir, sql, ordered=True)
+    assert_same(sessions.ordered_sessions(spark, small_dir), small_dir, sessions.ORDERED_SESSIONS_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("name", ["log_round_trip", "csv_report_sink"])
+def test_written_and_read_back_equals_sql(spark, small_dir, name):
+    assert_same(getattr(logs, name)(spark, small_dir), small_dir, _sql(logs, name))
