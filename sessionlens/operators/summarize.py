@@ -21,28 +21,23 @@ from sessionlens.operators.sessionize import (
     number_fragments,
     second_profile,
     session_map,
+    session_slices,
     slice_width,
 )
 from sessionlens.schema import DEFAULT_GAP_SECONDS, SESSION_MEASURES
 
 
-def session_summaries(
+def session_fragments(
     hits: DataFrame,
     key: str | Sequence[str] = "ip",
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Summarize each session of ``key`` over prepared hits.
+    """Numbered session fragments with their measures: the shared middle of every session report.
 
-    One row per key and ``session_id``: ``total_requests`` (non-NULL URLs,
-    repeats included), ``start_time`` and ``end_time``, ``duration`` (last
-    minus first whole second), and the summed ``processing_time`` and
-    ``bytes_exchanged`` (NULLs skipped, NULL when all are NULL).  A one-hit
-    session lasts 0; the NULL-time session has NULL times and duration.
-
-    The plan is a straight chain with no join: per-second profiles, session
-    fragments per hour bucket, fragment numbering per key, then one
-    aggregation per session; every measure composes exactly along it.
+    One row per key, hour bucket and fragment: ``_lo``/``_hi`` (first and last
+    second), ``session_id`` and the partial measures.  It is far smaller than
+    the hits, so a run that needs both summaries and URL lists can keep it.
     """
     keys = _keys(key)
     s = fragments(second_profile(hits, keys), keys, gap_seconds, bucket_seconds)
@@ -56,7 +51,12 @@ def session_summaries(
         F.sum("proc_sum").alias("proc_sum"),
         F.sum("bytes_sum").alias("bytes_sum"),
     )
-    numbered = number_fragments(frags, keys, gap_seconds)
+    return number_fragments(frags, keys, gap_seconds)
+
+
+def summaries_from_fragments(numbered: DataFrame, key: str | Sequence[str] = "ip") -> DataFrame:
+    """Session summaries from :func:`session_fragments`."""
+    keys = _keys(key)
     sessions = numbered.groupBy(*keys, "session_id").agg(
         F.sum("n_urls").cast("bigint").alias("total_requests"),
         F.min("first_ts").alias("start_time"),
@@ -68,22 +68,51 @@ def session_summaries(
     return sessions.select(*keys, "session_id", *SESSION_MEASURES)
 
 
+def session_summaries(
+    hits: DataFrame,
+    key: str | Sequence[str] = "ip",
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Summarize each session of ``key`` over prepared hits.
+
+    One row per key and ``session_id``: ``total_requests`` (non-NULL URLs,
+    repeats included), ``start_time`` and ``end_time``, ``duration`` (last
+    minus first whole second), and the summed ``processing_time`` and
+    ``bytes_exchanged`` (NULLs skipped, NULL when all are NULL).  A one-hit
+    session lasts 0; the NULL-time session has NULL times and duration.
+
+    The plan is a straight chain with no join: per-second profiles, session
+    fragments per hour bucket, fragment numbering per key, then one
+    aggregation per session; every measure composes exactly along it.
+    """
+    keys = _keys(key)
+    return summaries_from_fragments(session_fragments(hits, keys, gap_seconds, bucket_seconds), keys)
+
+
 def session_urls(
     hits: DataFrame,
     key: str | Sequence[str] = "ip",
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    numbered: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct ``(key, session_id, url)`` rows; a NULL URL is one value.
 
     URLs are reduced to distinct ``(key, minute, url)`` rows before the
     session numbers are joined on, so the full hits are never shuffled.
+    ``numbered`` may pass fragments already built by :func:`session_fragments`
+    with the same threshold.
     """
     keys = _keys(key)
     width = slice_width(gap_seconds, bucket_seconds)
+    if numbered is None:
+        slices = session_map(hits, keys, gap_seconds, bucket_seconds)
+    else:
+        slices = session_slices(numbered, keys, width)
     urls = hits.select(*keys, (F.floor(F.col("epoch_s") / F.lit(width)) * F.lit(width)).alias("epoch_s"), "url")
-    numbered = attach_sessions(urls.distinct(), session_map(hits, keys, gap_seconds, bucket_seconds), keys, width)
-    return numbered.select(*keys, "session_id", "url").distinct()
+    numbered_urls = attach_sessions(urls.distinct(), slices, keys, width)
+    return numbered_urls.select(*keys, "session_id", "url").distinct()
 
 
 def unique_url_counts(session_url_rows: DataFrame, key: str | Sequence[str] = "ip") -> DataFrame:

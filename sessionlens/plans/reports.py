@@ -5,10 +5,11 @@ keyed by client IP and one by fingerprint.  Each pass builds its session
 summaries once and derives the mean, URL and ranking reports from them.
 
 Work sharing: the cleaned hits are cut to the seven columns the passes use
-and persisted, so the log is scanned and parsed once for both passes; each
-pass persists its sessions, which four of its reports reuse.  Everything
-persisted is released when the run ends.  A lost executor only costs
-recomputation of its blocks from the scan.
+and persisted, so the log is scanned and parsed once for both passes.  Each
+pass persists its numbered session fragments, from which both the summaries
+and the URL lists come, and its summaries, which four reports reuse.
+Everything persisted is released when the run ends.  A lost executor only
+costs recomputation of its blocks from the scan.
 """
 
 from __future__ import annotations
@@ -63,22 +64,25 @@ def shared_hits(raw: DataFrame) -> DataFrame:
     return prepare.prepare_hits(raw).select(*_PASS_COLUMNS)
 
 
-def ip_reports(sessions: DataFrame, hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> dict[str, DataFrame]:
-    """The five IP reports from IP session summaries and the hits."""
+def ip_reports(
+    sessions: DataFrame, hits: DataFrame, numbered: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS
+) -> dict[str, DataFrame]:
+    """The five IP reports from IP session summaries, their fragments and the hits."""
+    urls = summarize.session_urls(hits.select("ip", "epoch_s", "url"), "ip", gap_seconds, numbered=numbered)
     return {
         "sessonizedLogs": summarize.order_sessions(sessions, "ip"),
         "avgSessionTimePerIp": engagement.average_duration_per_key(sessions, "ip"),
-        "uniqueURLPerSession": summarize.session_urls(hits.select("ip", "epoch_s", "url"), "ip", gap_seconds),
+        "uniqueURLPerSession": urls,
         "topEngagedUsersByDuration": engagement.most_engaged(sessions, "ip", by="max", limit=TOP_IPS),
         "topEngagedUsersByAvgDuration": engagement.most_engaged(sessions, "ip", by="avg", limit=TOP_IPS),
     }
 
 
 def visitor_reports(
-    sessions: DataFrame, hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS
+    sessions: DataFrame, hits: DataFrame, numbered: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS
 ) -> dict[str, DataFrame]:
-    """The four fingerprint reports from fingerprint session summaries and the hits."""
-    urls = summarize.session_urls(hits.select("id", "epoch_s", "url"), "id", gap_seconds)
+    """The four fingerprint reports from fingerprint session summaries, their fragments and the hits."""
+    urls = summarize.session_urls(hits.select("id", "epoch_s", "url"), "id", gap_seconds, numbered=numbered)
     return {
         "sessonizedLogsById": summarize.order_sessions(sessions, "id"),
         "uniqueURLPerSessionById": urls.orderBy("id", "session_id"),
@@ -100,9 +104,11 @@ def run_pass(
     gap_seconds: int = DEFAULT_GAP_SECONDS,
 ) -> None:
     """Write the reports of one key under ``out_root`` and record its figures."""
-    sessions = summarize.session_summaries(hits, key, gap_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = summarize.session_fragments(hits, key, gap_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+    sessions = summarize.summaries_from_fragments(numbered, key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        built = ip_reports(sessions, hits, gap_seconds) if key == "ip" else visitor_reports(sessions, hits, gap_seconds)
+        build = ip_reports if key == "ip" else visitor_reports
+        built = build(sessions, hits, numbered, gap_seconds)
         for name, df in built.items():
             path = f"{out_root}/{name}"
             write_report(df, path, overwrite=overwrite)
@@ -116,6 +122,7 @@ def run_pass(
         )
     finally:
         sessions.unpersist()
+        numbered.unpersist()
 
 
 def run_reports(
