@@ -274,23 +274,3 @@ def session_count_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and mean length of IP sessions at thresholds of 5, 15, 30 and 60 minutes."""
     hits = load_hits(spark, data_dir).select("ip", "epoch_s")
     return thresholds.session_counts_by_threshold(hits, "ip", thresholds.DEFAULT_THRESHOLDS)
-
-
-DAILY_SESSIONS_BY_IP_SQL = with_hits(
-    """
-, dated AS (
-  SELECT *, CAST(timezone('UTC', request_timestamp) AS DATE) AS day
-  FROM hits WHERE request_timestamp IS NOT NULL),
-flagged AS (
-  SELECT *, CASE WHEN epoch_s - lag(epoch_s) OVER (PARTITION BY day, ip ORDER BY epoch_s) <= 900
-    THEN 0 ELSE 1 END AS new_session FROM dated),
-numbered AS (
-  SELECT *, CAST(sum(new_session) OVER (PARTITION BY day, ip ORDER BY epoch_s
-    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS session_id FROM flagged)
-SELECT ip, session_id, count(url) AS total_requests,
-  min(request_timestamp) AS start_time, max(request_timestamp) AS end_time,
-  max(epoch_s) - min(epoch_s) AS duration, sum(processing_time) AS processing_time,
-  CAST(sum(bytes_exchanged) AS BIGINT) AS bytes_exchanged, day
-FROM numbered GROUP BY day, ip, session_id
-"""
-)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pytest
 
-from sessionlens.jobs import hits, logs, profile, sessions
+from sessionlens.jobs import hits, logs, profile, runs, sessions
 from tests.compare import assert_same
 
 CASES = [
@@ -48,6 +48,9 @@ CASES = [
     (sessions, "avg_duration_per_ip"),
     (sessions, "avg_duration_per_visitor"),
     (sessions, "session_count_by_threshold"),
+    (runs, "daily_sessions_by_ip"),
+    (runs, "open_session_continuation"),
+    (runs, "incremental_sessions_by_ip"),
 ]
 
 ORDERED = [
