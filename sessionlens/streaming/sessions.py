@@ -20,7 +20,9 @@ Each micro-batch (``foreachBatch``):
    key, second, URL), so a hot key contributes at most one row per second;
 2. takes the existing sessions and URL rows of the keys it touches;
 3. merges intervals and points per key with a running maximum over a window
-   ordered by start (gaps and islands) and renumbers the touched keys;
+   ordered by start (gaps and islands) and renumbers the touched keys; a
+   key's rows there are its sessions and its distinct seconds in the batch;
+   URL rows are placed by joining on (key, minute), never by a window;
 4. writes the whole new session and URL tables as version ``v=<batch id>``.
 
 A replayed batch finds its version committed and does nothing, and each
@@ -37,6 +39,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionlens.operators import prepare
+from sessionlens.operators.sessionize import slice_width
 from sessionlens.plans.incremental import latest_committed, write_version
 from sessionlens.schema import ACCESS_LOG_SCHEMA, DEFAULT_GAP_SECONDS, SESSION_MEASURES
 
@@ -164,24 +167,18 @@ def merge_batch(
 
     if urls is None:
         return new_sessions, None
-    # URL rows of the touched keys move to the merged session that covers them.
+    # URL rows of the touched keys move to the merged session that covers them:
+    # each covered minute belongs to one session, so an equi-join on
+    # (key, minute) places every URL row with one match, spread by minute.
+    width = slice_width(gap_seconds)
     url_points = urls.join(touched, key, "left_semi").select(key, F.col("start_s").alias("s"), "url").unionByName(
         hits.select(key, F.col("epoch_s").alias("s"), "url")
-    ).distinct()
-    spans = numbered.select(key, F.col("start_s"), F.col("end_s"))
-    url_rows = url_points.select(key, F.col("s").alias("start_s"), F.lit(None).cast("bigint").alias("end_s"), "url")
-    span_rows = spans.select(key, "start_s", "end_s", F.lit(None).cast("string").alias("url"))
-    order = Window.partitionBy(key).orderBy("start_s", F.col("end_s").asc_nulls_last())
-    covering = F.last(F.when(F.col("end_s").isNotNull(), F.col("start_s")), ignorenulls=True).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    placed = (
-        url_rows.unionByName(span_rows)
-        .withColumn("_session_start", covering)
-        .where(F.col("end_s").isNull())
-        .select(key, F.col("_session_start").alias("start_s"), "url")
-        .distinct()
     )
+    minutes = F.floor(F.col("s") / F.lit(width))
+    points_by_minute = url_points.select(key, minutes.alias("_slice"), "url").distinct()
+    covered = F.sequence(F.floor(F.col("start_s") / F.lit(width)), F.floor(F.col("end_s") / F.lit(width)))
+    session_minutes = numbered.select(key, F.explode(covered).alias("_slice"), "start_s")
+    placed = points_by_minute.join(session_minutes, [key, "_slice"]).select(key, "start_s", "url").distinct()
     new_urls = urls.join(touched, key, "left_anti").unionByName(placed)
     return new_sessions, new_urls
 
