@@ -41,6 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sessionlens.operators import prepare
 from sessionlens.operators.sessionize import slice_width
 from sessionlens.plans.incremental import latest_committed, write_version
+from sessionlens.sources.logtext import parse_log_lines
 from sessionlens.schema import ACCESS_LOG_SCHEMA, DEFAULT_GAP_SECONDS, SESSION_MEASURES
 
 
@@ -52,6 +53,14 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+def read_log_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw log text files arriving in ``path`` as a stream of typed rows (blank lines skipped)."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return parse_log_lines(reader.text(path).withColumnRenamed("value", "line"))
+
+
 def session_schema(key: str) -> T.StructType:
     """Columns of the kept session table."""
     return T.StructType(

@@ -83,3 +83,16 @@ def test_invalid_count_stream_resumes(spark):
     _deliver(spark, source, [[unserved, unserved]])
     streaming.InvalidCountStream(f"{root}/state").start(streaming.read_log_stream(spark, source, 1)).awaitTermination()
     assert counter.count(spark).first()["invalid_count"] == 3
+
+
+def test_text_log_stream_equals_batch(spark):
+    from sessionlens.sources import logtext
+
+    root = new_run_folder(spark, "test-stream")
+    source = f"{root}/incoming"
+    for rows in DELIVERIES:
+        logtext.write_log_files(spark.createDataFrame(rows, ACCESS_LOG_SCHEMA).coalesce(1), f"{source}/part", mode="append")
+    state = streaming.SessionStream(f"{root}/state", key="ip")
+    state.start(streaming.read_log_text_stream(spark, f"{source}/part", max_files_per_trigger=1)).awaitTermination()
+    expected = _batch_sessions(spark, "ip")
+    assert sorted(map(repr, state.sessions(spark).collect())) == sorted(map(repr, expected.collect()))
