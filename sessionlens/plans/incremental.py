@@ -172,12 +172,15 @@ def read_latest(spark: SparkSession, root: str, schema, before: int | None = Non
     return spark.read.schema(schema).parquet(found[1])
 
 
-def write_version(spark: SparkSession, df: DataFrame, root: str, number: int | None = None) -> str:
+def write_version(
+    spark: SparkSession, df: DataFrame, root: str, number: int | None = None, partition_by: str | None = None
+) -> str:
     """Write ``df`` as a new version under ``root`` and return its folder.
 
     Without ``number`` it takes the next free number.  A given number that
     already has a folder (an attempt that did not finish) gets a fresh
-    attempt folder beside it; nothing is deleted.
+    attempt folder beside it; nothing is deleted.  ``partition_by`` names a
+    column to lay the version out by, one folder per value.
     """
     versions = _versions(spark, root)
     if number is None:
@@ -185,10 +188,27 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, number: int | N
     path = f"{root}/v={number}"
     if any(n == number for n, _, _ in versions):
         path = f"{path}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return path
 
 
+def partition_folders(spark: SparkSession, folder: str, column: str) -> list[tuple[int, str]]:
+    """The ``column=<n>`` folders of a written table: integer value and path."""
+    fs, hfolder = _fs(spark, folder)
+    if not fs.exists(hfolder):
+        return []
+    prefix = f"{column}="
+    found = []
+    for status in fs.listStatus(hfolder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            found.append((int(name[len(prefix):]), f"{folder}/{name}"))
+    return sorted(found)
+
+
 def upsert_sessions(spark: SparkSession, updates: DataFrame, table_root: str) -> str:
     """Replace or add the ``(ip, session_id)`` rows of ``updates`` in the session table."""
     existing = read_latest(spark, table_root, updates.schema)

@@ -12,27 +12,38 @@ of old hits plus new hits are exactly the sessions formed from the old
 session intervals and the new hit seconds: intervals closer than the
 threshold chain together.  So the state is the session table itself, one row
 per session with its interval and running totals, plus, for URL lists, one
-row per distinct (session, URL).
+row per distinct (session, URL).  Both are laid out by the hour in which the
+session ends.
 
-Each micro-batch (``foreachBatch``):
+Only the tail is rewritten.  Stored sessions are already separated by more
+than the threshold, so a batch whose earliest hit is at second ``t`` can only
+change sessions that end at or after ``t - threshold``; every older hour is
+final for this batch.  Each micro-batch (``foreachBatch``):
 
-1. pre-aggregates its hits to one row per key and second (and distinct
-   key, second, URL), so a hot key contributes at most one row per second;
-2. takes the existing sessions and URL rows of the keys it touches;
+1. pre-aggregates its hits to one row per key and second, so a hot key
+   contributes at most one row per second;
+2. reads the stored hours from the one holding ``t - threshold`` onwards;
 3. merges intervals and points per key with a running maximum over a window
-   ordered by start (gaps and islands) and renumbers the touched keys; a
-   key's rows there are its sessions and its distinct seconds in the batch;
-   URL rows are placed by joining on (key, minute), never by a window;
-4. writes the whole new session and URL tables as version ``v=<batch id>``.
-
-A replayed batch finds its version committed and does nothing, and each
-version is built only from the last committed one, so a stop or a lost
-executor never loses or double counts rows.  The cost of a batch is a pass
-over the state tables, which are far smaller than the hits.
+   ordered by start (gaps and islands); a key's rows there are its tail
+   sessions and its distinct seconds in the batch; URL rows are placed by
+   joining on (key, minute), never by a window;
+4. writes the merged tail as version ``v=<batch id>``, one folder per end
+   hour, and then a manifest naming, for every hour, the folder that holds it:
+   the older hours keep the folders of earlier versions.
+
+The manifest is the commit point.  A replayed batch finds its manifest and
+does nothing, and each version is built only from the last committed
+manifest, so a stop or a lost executor never loses or double counts rows.
+The cost of a batch is its own rows plus the tail hours, not the whole state.
+
+Session numbers are not stored: a late session renumbers every later session
+of its key, so numbers are given when the table is read, by a window over a
+key's sessions (at most one per threshold of time the log spans).
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,10 +51,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionlens.operators import prepare
 from sessionlens.operators.sessionize import slice_width
-from sessionlens.plans.incremental import latest_committed, write_version
+from sessionlens.plans.incremental import latest_committed, partition_folders, read_latest, write_version
 from sessionlens.sources.logtext import parse_log_lines
 from sessionlens.schema import ACCESS_LOG_SCHEMA, DEFAULT_GAP_SECONDS, SESSION_MEASURES
 
+# Width of the stored partitions: sessions are filed by the hour they end in.
+HOUR_SECONDS = 3600
+PARTITION_COLUMN = "end_hour"
+
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("end_hour", T.LongType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
+
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The access-log files arriving in ``path`` as a stream of typed rows."""
@@ -62,15 +85,13 @@ def read_log_text_stream(spark: SparkSession, path: str, max_files_per_trigger:
 
 
 def session_schema(key: str) -> T.StructType:
-    """Columns of the kept session table."""
+    """Columns of the stored session table (numbers are given on reading)."""
     return T.StructType(
         [
             T.StructField(key, T.StringType()),
-            T.StructField("session_id", T.LongType()),
-            T.StructField("total_requests", T.LongType()),
             T.StructField("start_time", T.TimestampType()),
             T.StructField("end_time", T.TimestampType()),
-            T.StructField("duration", T.LongType()),
+            T.StructField("total_requests", T.LongType()),
             T.StructField("processing_time", T.DoubleType()),
             T.StructField("bytes_exchanged", T.LongType()),
         ]
@@ -78,7 +99,7 @@ def session_schema(key: str) -> T.StructType:
 
 
 def url_schema(key: str) -> T.StructType:
-    """Columns of the kept URL table: the start second of the session, and one URL."""
+    """Columns of the stored URL table: the start second of the session, and one URL."""
     return T.StructType(
         [
             T.StructField(key, T.StringType()),
@@ -88,31 +109,28 @@ def url_schema(key: str) -> T.StructType:
     )
 
 
-def _committed(spark: SparkSession, root: str, version: int) -> bool:
-    found = latest_committed(spark, root)
-    return found is not None and found[0] >= version
+def tail_start_hour(earliest_second: int, gap_seconds: int = DEFAULT_GAP_SECONDS) -> int:
+    """First stored hour a batch whose earliest hit is ``earliest_second`` can change."""
+    return (earliest_second - gap_seconds) // HOUR_SECONDS
 
 
-def _read_version(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    found = latest_committed(spark, root, before)
-    if found is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(found[1])
+def _end_hour(end_s: F.Column) -> F.Column:
+    return F.floor(end_s / F.lit(HOUR_SECONDS)).cast("bigint")
 
 
-def merge_batch(
-    spark: SparkSession,
-    batch: DataFrame,
+def merge_tail(
+    hits: DataFrame,
     sessions: DataFrame,
     urls: DataFrame | None,
     key: str,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
 ) -> tuple[DataFrame, DataFrame | None]:
-    """New session (and URL) tables after adding the raw rows of ``batch``.
+    """Stored sessions (and URL rows) after adding ``hits`` to the tail ``sessions`` and ``urls``.
 
-    Hits without a time are left out: they belong to no interval.
+    ``hits`` are prepared hits with a time.  Both results carry the
+    ``end_hour`` of their session.  Keys of the tail that the batch does not
+    touch come out unchanged: their intervals are already apart.
     """
-    hits = prepare.prepare_hits(batch).where(F.col("epoch_s").isNotNull())
     points = hits.groupBy(key, "epoch_s").agg(
         F.count("url").alias("n_urls"),
         F.min("request_timestamp").alias("first_ts"),
@@ -120,11 +138,7 @@ def merge_batch(
         F.sum("processing_time").alias("proc"),
         F.sum("bytes_exchanged").alias("bytes"),
     )
-    touched = points.select(key).distinct()
-
-    old = sessions.join(touched, key, "left_semi")
-    kept = sessions.join(touched, key, "left_anti")
-    intervals = old.select(
+    intervals = sessions.select(
         key,
         F.unix_seconds("start_time").alias("start_s"),
         F.unix_seconds("end_time").alias("end_s"),
@@ -155,54 +169,72 @@ def merge_batch(
     merged = grouped.groupBy(key, "_group").agg(
         F.min("start_s").alias("start_s"),
         F.max("end_s").alias("end_s"),
-        F.sum("n_urls").alias("total_requests"),
+        F.sum("n_urls").cast("bigint").alias("total_requests"),
         F.min("first_ts").alias("start_time"),
         F.max("last_ts").alias("end_time"),
-        F.sum("proc").alias("processing_time"),
-        F.sum("bytes").alias("bytes_exchanged"),
+        F.sum("proc").cast("double").alias("processing_time"),
+        F.sum("bytes").cast("bigint").alias("bytes_exchanged"),
     )
-    numbered = merged.withColumn("session_id", F.row_number().over(Window.partitionBy(key).orderBy("start_s")))
-    renewed = numbered.select(
-        key,
-        F.col("session_id").cast("bigint"),
-        F.col("total_requests").cast("bigint"),
-        "start_time",
-        "end_time",
-        (F.col("end_s") - F.col("start_s")).cast("bigint").alias("duration"),
-        F.col("processing_time").cast("double"),
-        F.col("bytes_exchanged").cast("bigint"),
-    )
-    new_sessions = kept.unionByName(renewed)
+    merged = merged.withColumn(PARTITION_COLUMN, _end_hour(F.col("end_s")))
+    new_sessions = merged.select(*session_schema(key).fieldNames(), PARTITION_COLUMN)
 
     if urls is None:
         return new_sessions, None
-    # URL rows of the touched keys move to the merged session that covers them:
-    # each covered minute belongs to one session, so an equi-join on
-    # (key, minute) places every URL row with one match, spread by minute.
+    # Every URL row moves to the merged session that covers it: each covered
+    # minute belongs to one session, so an equi-join on (key, minute) places
+    # every URL row with one match, spread by minute.
     width = slice_width(gap_seconds)
-    url_points = urls.join(touched, key, "left_semi").select(key, F.col("start_s").alias("s"), "url").unionByName(
+    url_points = urls.select(key, F.col("start_s").alias("s"), "url").unionByName(
         hits.select(key, F.col("epoch_s").alias("s"), "url")
     )
     minutes = F.floor(F.col("s") / F.lit(width))
     points_by_minute = url_points.select(key, minutes.alias("_slice"), "url").distinct()
     covered = F.sequence(F.floor(F.col("start_s") / F.lit(width)), F.floor(F.col("end_s") / F.lit(width)))
-    session_minutes = numbered.select(key, F.explode(covered).alias("_slice"), "start_s")
-    placed = points_by_minute.join(session_minutes, [key, "_slice"]).select(key, "start_s", "url").distinct()
-    new_urls = urls.join(touched, key, "left_anti").unionByName(placed)
+    session_minutes = merged.select(key, F.explode(covered).alias("_slice"), "start_s", PARTITION_COLUMN)
+    placed = points_by_minute.join(session_minutes, [key, "_slice"])
+    new_urls = placed.select(key, "start_s", "url", PARTITION_COLUMN).distinct()
     return new_sessions, new_urls
 
 
+def number_sessions(stored: DataFrame, key: str) -> DataFrame:
+    """Session rows with their numbers: ``(key, session_id, measures...)`` in start order per key."""
+    number = F.row_number().over(Window.partitionBy(key).orderBy("start_time"))
+    return stored.select(
+        key,
+        number.cast("bigint").alias("session_id"),
+        "total_requests",
+        "start_time",
+        "end_time",
+        (F.unix_seconds("end_time") - F.unix_seconds("start_time")).cast("bigint").alias("duration"),
+        "processing_time",
+        "bytes_exchanged",
+    ).select(key, "session_id", *SESSION_MEASURES)
+
+
 def session_urls(sessions: DataFrame, urls: DataFrame, key: str) -> DataFrame:
-    """Distinct ``(key, session_id, url)`` rows from the kept tables."""
+    """Distinct ``(key, session_id, url)`` rows from numbered sessions and stored URL rows."""
     starts = sessions.select(key, "session_id", F.unix_seconds("start_time").alias("start_s"))
     return urls.join(starts, [key, "start_s"]).select(key, "session_id", "url")
 
 
+def _committed(spark: SparkSession, root: str, version: int) -> bool:
+    found = latest_committed(spark, root)
+    return found is not None and found[0] >= version
+
+
+def _read_folders(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 class SessionStream:
     """Keeps the session table of ``key`` (and optionally its URL lists) under ``root``.
 
-    ``root/sessions`` and ``root/urls`` hold one version per micro-batch;
-    ``root/checkpoint`` is the stream's own progress.
+    ``root/sessions`` and ``root/urls`` hold one version per micro-batch, each
+    holding only the hours that batch rewrote; ``root/manifest`` holds, per
+    batch, the folder of every hour; ``root/checkpoint`` is the stream's own
+    progress.
     """
 
     def __init__(self, root: str, key: str = "ip", gap_seconds: int = DEFAULT_GAP_SECONDS, keep_urls: bool = False):
@@ -219,18 +251,58 @@ class SessionStream:
     def urls_root(self) -> str:
         return f"{self.root}/urls"
 
+    @property
+    def manifest_root(self) -> str:
+        return f"{self.root}/manifest"
+
+    def manifest(self, spark: SparkSession, before: int | None = None) -> list[tuple[int, str, str]]:
+        """``(end_hour, table, folder)`` of the last committed batch (below ``before`` if given).
+
+        One row per stored hour and table: metadata that grows with the hours
+        the log spans, not with its rows.
+        """
+        found = read_latest(spark, self.manifest_root, MANIFEST_SCHEMA, before)
+        if found is None:
+            return []
+        return [(r["end_hour"], r["table"], r["path"]) for r in found.collect()]
+
+    def _commit(self, spark: SparkSession, entries: list[tuple[int, str, str]], batch_id: int) -> None:
+        table = spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1)
+        write_version(spark, table, self.manifest_root, batch_id)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; a batch already applied is skipped."""
         spark = batch.sparkSession
-        if _committed(spark, self.sessions_root, batch_id):
+        if _committed(spark, self.manifest_root, batch_id):
             return
-        sessions = _read_version(spark, self.sessions_root, session_schema(self.key), before=batch_id)
-        urls = _read_version(spark, self.urls_root, url_schema(self.key), before=batch_id) if self.keep_urls else None
-        new_sessions, new_urls = merge_batch(spark, batch, sessions, urls, self.key, self.gap_seconds)
-        if new_urls is not None:
-            # URLs first: a session version is the commit point of the batch.
-            write_version(spark, new_urls, self.urls_root, batch_id)
-        write_version(spark, new_sessions, self.sessions_root, batch_id)
+        previous = self.manifest(spark, before=batch_id)
+        hits = (
+            prepare.prepare_hits(batch)
+            .where(F.col("epoch_s").isNotNull())
+            .select(self.key, "epoch_s", "request_timestamp", "url", "processing_time", "bytes_exchanged")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        try:
+            earliest = hits.agg(F.min("epoch_s")).first()[0]
+            if earliest is None:
+                self._commit(spark, previous, batch_id)
+                return
+            cut = tail_start_hour(earliest, self.gap_seconds)
+            entries = [e for e in previous if e[0] < cut]
+            tail = [e for e in previous if e[0] >= cut]
+            sessions = _read_folders(spark, [p for _, t, p in tail if t == "sessions"], session_schema(self.key))
+            urls = None
+            if self.keep_urls:
+                urls = _read_folders(spark, [p for _, t, p in tail if t == "urls"], url_schema(self.key))
+            new_sessions, new_urls = merge_tail(hits, sessions, urls, self.key, self.gap_seconds)
+            if new_urls is not None:
+                written = write_version(spark, new_urls, self.urls_root, batch_id, PARTITION_COLUMN)
+                entries += [(h, "urls", p) for h, p in partition_folders(spark, written, PARTITION_COLUMN)]
+            written = write_version(spark, new_sessions, self.sessions_root, batch_id, PARTITION_COLUMN)
+            entries += [(h, "sessions", p) for h, p in partition_folders(spark, written, PARTITION_COLUMN)]
+            self._commit(spark, entries, batch_id)
+        finally:
+            hits.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Start the stream with this state; ``available_now`` processes what is there and stops."""
@@ -238,15 +310,16 @@ class SessionStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
+    def _stored(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+        return _read_folders(spark, [p for _, t, p in self.manifest(spark) if t == table], schema)
+
     def sessions(self, spark: SparkSession) -> DataFrame:
-        """The current session table."""
-        return _read_version(spark, self.sessions_root, session_schema(self.key)).select(
-            self.key, "session_id", *SESSION_MEASURES
-        )
+        """The current session table, numbered."""
+        return number_sessions(self._stored(spark, "sessions", session_schema(self.key)), self.key)
 
     def urls(self, spark: SparkSession) -> DataFrame:
         """The current distinct URLs of each session."""
-        urls = _read_version(spark, self.urls_root, url_schema(self.key))
+        urls = self._stored(spark, "urls", url_schema(self.key))
         return session_urls(self.sessions(spark), urls, self.key)
 
 
@@ -279,5 +352,7 @@ class InvalidCountStream:
 
     def count(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([T.StructField("invalid_count", T.LongType())])
-        current = _read_version(spark, self.counts_root, schema)
+        current = read_latest(spark, self.counts_root, schema)
+        if current is None:
+            current = spark.createDataFrame([], schema)
         return current.agg(F.coalesce(F.max("invalid_count"), F.lit(0)).cast("bigint").alias("invalid_count"))

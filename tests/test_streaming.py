@@ -31,12 +31,15 @@ def _deliver(spark, folder: str, files) -> None:
         spark.createDataFrame(rows, ACCESS_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
-def _batch_sessions(spark, key: str):
-    rows = [r for d in DELIVERIES for r in d]
+def _batch_sessions_of(spark, rows, key: str):
     hits = prepare.prepare_hits(spark.createDataFrame(rows, ACCESS_LOG_SCHEMA))
     return summarize.session_summaries(hits, key)
 
 
+def _batch_sessions(spark, key: str):
+    return _batch_sessions_of(spark, [r for d in DELIVERIES for r in d], key)
+
+
 def _run(spark, state, source):
     state.start(streaming.read_log_stream(spark, source, max_files_per_trigger=1)).awaitTermination()
 
@@ -96,3 +99,44 @@ def test_text_log_stream_equals_batch(spark):
     state.start(streaming.read_log_text_stream(spark, f"{source}/part", max_files_per_trigger=1)).awaitTermination()
     expected = _batch_sessions(spark, "ip")
     assert sorted(map(repr, state.sessions(spark).collect())) == sorted(map(repr, expected.collect()))
+
+
+def _version_of(folder: str) -> str:
+    return next(part for part in folder.split("/") if part.startswith("v="))
+
+
+def test_a_batch_rewrites_only_the_hours_it_can_change(spark):
+    root = new_run_folder(spark, "test-stream")
+    state = streaming.SessionStream(f"{root}/state", key="ip", keep_urls=True)
+    # Made-up hits: one session per hour for six hours, then a hit that extends the last one.
+    hourly = [_row("a", h * 3600, f"/h{h}") for h in range(6)] + [_row("q", 30, "/q")]
+    batches = [hourly, [_row("a", 5 * 3600 + 100, "/more")], [_row("a", 2 * 3600 + 1000, "/late")]]
+    for batch_id, rows in enumerate(batches):
+        state.process(spark.createDataFrame(rows, ACCESS_LOG_SCHEMA), batch_id)
+        state.process(spark.createDataFrame(rows, ACCESS_LOG_SCHEMA), batch_id)  # a replay changes nothing
+
+    base_hour = int(BASE.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600
+    owners = {(h - base_hour, t): _version_of(p) for h, t, p in state.manifest(spark)}
+    assert owners[(0, "sessions")] == owners[(1, "sessions")] == "v=0"
+    assert owners[(2, "sessions")] == owners[(5, "sessions")] == "v=2"
+    assert owners[(0, "urls")] == "v=0" and owners[(5, "urls")] == "v=2"
+
+    rows = [r for b in batches for r in b]
+    expected = _batch_sessions_of(spark, rows, "ip")
+    assert sorted(map(repr, state.sessions(spark).collect())) == sorted(map(repr, expected.collect()))
+    hits = prepare.prepare_hits(spark.createDataFrame(rows, ACCESS_LOG_SCHEMA))
+    expected_urls = summarize.session_urls(hits, "ip")
+    assert sorted(map(repr, state.urls(spark).collect())) == sorted(map(repr, expected_urls.collect()))
+    a = state.sessions(spark).where("ip = 'a'").orderBy("session_id").collect()
+    assert [r["total_requests"] for r in a] == [1, 1, 1, 1, 1, 1, 2]
+
+
+def test_a_batch_without_timed_hits_keeps_the_state(spark):
+    root = new_run_folder(spark, "test-stream")
+    state = streaming.SessionStream(f"{root}/state", key="ip")
+    state.process(spark.createDataFrame(DELIVERIES[0], ACCESS_LOG_SCHEMA), 0)
+    untimed = (None,) + DELIVERIES[0][0][1:]
+    state.process(spark.createDataFrame([untimed], ACCESS_LOG_SCHEMA), 1)
+    assert state.manifest(spark, before=1) == state.manifest(spark)
+    expected = _batch_sessions_of(spark, DELIVERIES[0], "ip")
+    assert sorted(map(repr, state.sessions(spark).collect())) == sorted(map(repr, expected.collect()))
