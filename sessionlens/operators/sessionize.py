@@ -217,21 +217,27 @@ def second_gaps(
 ) -> DataFrame:
     """Add ``gap``: seconds since the key's previous timed second.
 
-    Only timed rows are returned; the key's first timed second gets NULL.  The
-    same hour buckets as :func:`fragments` keep hot keys spread out; only
-    the first second of a bucket looks up the previous bucket's last second.
+    ``seconds`` holds one row per key and second (``epoch_s`` NULL for the
+    key's NULL-time hits).  The key's NULL-time row and its first timed
+    second get NULL.
+
+    The same hour buckets as :func:`fragments` keep hot keys spread out:
+    one window per ``(key, bucket)`` gives every second but a bucket's first
+    its gap.  A bucket's first second follows the last second of the key's
+    previous active bucket, so a second window runs over the first and last
+    rows of each bucket only (at most two per active hour) to fill those in.
+    Both steps read the one windowed table, so there is no join and the input
+    is read once.
     """
     keys = _keys(key)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("epoch_s")
-    s = seconds.where(F.col("epoch_s").isNotNull())
-    s = s.withColumn("_bucket", _bucket(F.col("epoch_s"), bucket_seconds))
-    s = s.withColumn("_prev", F.lag("epoch_s").over(in_bucket))
-    by_key = Window.partitionBy(*keys).orderBy("_bucket")
-    edges = s.groupBy(*keys, "_bucket").agg(F.max("epoch_s").alias("_bmax"))
-    edges = edges.select(*keys, "_bucket", F.lag("_bmax").over(by_key).alias("_pmax"))
-    out = s.join(edges, on=[*keys, "_bucket"], how="inner")
-    out = out.withColumn("gap", F.col("epoch_s") - F.coalesce(F.col("_prev"), F.col("_pmax")))
-    return out.drop("_bucket", "_prev", "_pmax")
+    s = seconds.withColumn("_bucket", _bucket(F.col("epoch_s"), bucket_seconds))
+    s = s.withColumn("_prev", F.lag("epoch_s").over(in_bucket)).withColumn("_next", F.lead("epoch_s").over(in_bucket))
+    inner = s.where(F.col("_prev").isNotNull()).withColumn("gap", F.col("epoch_s") - F.col("_prev"))
+    edges = s.where(F.col("_prev").isNull() | F.col("_next").isNull())
+    by_key = Window.partitionBy(*keys).orderBy(F.col("epoch_s").asc_nulls_first())
+    firsts = edges.withColumn("gap", F.col("epoch_s") - F.lag("epoch_s").over(by_key)).where(F.col("_prev").isNull())
+    return inner.unionByName(firsts).drop("_bucket", "_prev", "_next")
 
 
 def session_map(
@@ -298,11 +304,8 @@ def hit_gaps(
     """
     keys = _keys(key)
     seconds = hits.groupBy(*keys, "epoch_s").agg(F.count(F.lit(1)).alias("n_hits"))
-    timed = second_gaps(seconds, keys, bucket_seconds)
-    untimed = seconds.where(F.col("epoch_s").isNull()).withColumn("gap", F.lit(None).cast("bigint"))
-    both = timed.unionByName(untimed)
     pos = F.explode(F.sequence(F.lit(1), F.col("n_hits").cast("int"))).alias("_pos")
-    rows = both.select(*keys, "epoch_s", "gap", pos)
+    rows = second_gaps(seconds, keys, bucket_seconds).select(*keys, "epoch_s", "gap", pos)
     diff = F.when(F.col("epoch_s").isNull(), F.lit(None)).when(F.col("_pos") == 1, F.col("gap")).otherwise(F.lit(0))
     return rows.select(*keys, "epoch_s", diff.cast("bigint").alias("time_difference"))
 

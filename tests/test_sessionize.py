@@ -104,3 +104,39 @@ def test_more_threshold_never_more_sessions(spark, small_dir):
         direct = summarize.session_summaries(load_hits(spark, small_dir), "ip", gap_seconds=r["threshold_s"])
         assert direct.count() == r["sessions"]
         assert direct.agg(F.avg("duration")).first()[0] == pytest.approx(r["avg_duration"])
+
+
+def _plain_gaps(rows):
+    """Brute-force gaps: sort each key's whole seconds, NULL first, and subtract neighbours."""
+    out = []
+    keys = sorted({k for k, _, _ in rows})
+    for key in keys:
+        seconds = [s for k, s, _ in rows if k == key]
+        epoch = BASE.replace(tzinfo=dt.timezone.utc).timestamp()
+        timed = sorted(int(epoch + s) for s in seconds if s is not None)
+        out += [(key, None, None)] * sum(1 for s in seconds if s is None)
+        previous = None
+        for t in timed:
+            out.append((key, t, None if previous is None else t - previous))
+            previous = t
+    return sorted(out, key=repr)
+
+
+def test_gaps_across_empty_hours_repeats_and_null_times(spark):
+    day = 86400
+    rows = [
+        ("a", 10.0, "/1"),
+        ("a", 10.2, "/1"),  # same second: one gap, then 0
+        ("a", 3 * 3600 + 5.0, "/2"),  # two empty hours before it
+        ("a", 3 * 3600 + 50.0, "/3"),
+        ("a", 2 * day + 1.0, "/4"),  # days later
+        ("b", None, "/n"),
+        ("b", None, "/n"),
+        ("b", 7200.0, "/b"),  # first timed hit after NULL-time hits
+        ("b", 7300.0, "/b2"),
+        ("c", 3599.0, "/c"),
+        ("c", 3600.0, "/c2"),  # crosses an hour edge by one second
+    ]
+    got = sessionize.hit_gaps(_hits(spark, rows), "ip")
+    found = sorted(((r["ip"], r["epoch_s"], r["time_difference"]) for r in got.collect()), key=repr)
+    assert found == _plain_gaps(rows)
