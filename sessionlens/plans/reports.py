@@ -5,11 +5,14 @@ keyed by client IP and one by fingerprint.  Each pass builds its session
 summaries once and derives the mean, URL and ranking reports from them.
 
 Work sharing: the cleaned hits are cut to the seven columns the passes use
-and persisted, so the log is scanned and parsed once for both passes.  Each
-pass persists its numbered session fragments, from which both the summaries
-and the URL lists come, and its summaries, which four reports reuse.
-Everything persisted is released when the run ends.  A lost executor only
-costs recomputation of its blocks from the scan.
+and written once as a Parquet table, ``_cleaned_hits`` inside the run's
+output folder, so the log is scanned and parsed once for both passes and a
+lost executor costs no rescan of the log.  The table is as large as the
+cleaned log, so it goes to the output folder (shared storage) rather than to
+executor memory or local disks.  Each pass persists its numbered session
+fragments, from which both the summaries and the URL lists come, and its
+summaries, which four reports reuse; both are a few rows per key and hour
+at most, far fewer than the hits, and are released when the pass ends.
 """
 
 from __future__ import annotations
@@ -45,6 +48,9 @@ VISITOR_REPORTS = (
 # Number of IPs in each IP ranking report.
 TOP_IPS = 100
 
+# Folder, inside a run's output folder, of the cleaned hits both passes read.
+CLEANED_HITS = "_cleaned_hits"
+
 # Columns of the hits that the passes read.
 _PASS_COLUMNS = ["ip", "id", "url", "request_timestamp", "epoch_s", "processing_time", "bytes_exchanged"]
 
@@ -64,6 +70,12 @@ def shared_hits(raw: DataFrame) -> DataFrame:
     return prepare.prepare_hits(raw).select(*_PASS_COLUMNS)
 
 
+def stage_hits(raw: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """Write the cleaned hits of ``raw`` as a Parquet table at ``path`` and read it back."""
+    shared_hits(raw).write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
 def ip_reports(
     sessions: DataFrame, hits: DataFrame, numbered: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS
 ) -> dict[str, DataFrame]:
@@ -134,15 +146,14 @@ def run_reports(
 ) -> ReportRun:
     """Clean ``raw`` once and write the reports of each key in ``keys`` under ``out_root``.
 
-    Fails on an existing report folder unless ``overwrite`` is true.
+    Fails on an existing report folder unless ``overwrite`` is true.  The
+    cleaned hits stay in ``out_root/_cleaned_hits`` after the run.
     """
     run = ReportRun(root=out_root)
-    hits = shared_hits(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for key in keys:
-            run_pass(hits, key, out_root, run, overwrite, gap_seconds)
-    finally:
-        hits.unpersist()
+    hits = stage_hits(raw, f"{out_root}/{CLEANED_HITS}", overwrite)
+    run.paths[CLEANED_HITS] = f"{out_root}/{CLEANED_HITS}"
+    for key in keys:
+        run_pass(hits, key, out_root, run, overwrite, gap_seconds)
     return run
 
 
