@@ -15,26 +15,32 @@ per session with its interval and running totals, plus, for URL lists, one
 row per distinct (session, URL).  Both are laid out by the hour in which the
 session ends.
 
-Only the tail is rewritten.  Stored sessions are already separated by more
-than the threshold, so a batch whose earliest hit is at second ``t`` can only
-change sessions that end at or after ``t - threshold``; every older hour is
-final for this batch.  Each micro-batch (``foreachBatch``):
+Only changed hours are rewritten.  Stored sessions are already separated
+by more than the threshold, so a batch whose earliest hit is at second ``t``
+can only change sessions that end at or after ``t - threshold``; every older
+hour is final for this batch.  Each micro-batch (``foreachBatch``):
 
 1. pre-aggregates its hits to one row per key and second, so a hot key
    contributes at most one row per second;
-2. reads the stored hours from the one holding ``t - threshold`` onwards;
+2. reads the stored sessions of the hours from the one holding
+   ``t - threshold`` onwards (the tail);
 3. merges intervals and points per key with a running maximum over a window
    ordered by start (gaps and islands); a key's rows there are its tail
-   sessions and its distinct seconds in the batch; URL rows are placed by
-   joining on (key, minute), never by a window;
-4. writes the merged tail as version ``v=<batch id>``, one folder per end
-   hour, and then a manifest naming, for every hour, the folder that holds it:
-   the older hours keep the folders of earlier versions.
+   sessions and its distinct seconds in the batch;
+4. finds the hours it changes: those from the first hour in which a part of
+   a session holding new hits ended, to the hour that session now ends.  A
+   few very late rows thus rewrite a few old hours, not every later one;
+5. writes the sessions of those hours as version ``v=<batch id>``, one
+   folder per end hour, with their URL rows placed by joining on (key,
+   minute), never by a window, and then a manifest naming, for every hour,
+   the folder that holds it: other hours keep the folders of earlier
+   versions.
 
 The manifest is the commit point.  A replayed batch finds its manifest and
 does nothing, and each version is built only from the last committed
 manifest, so a stop or a lost executor never loses or double counts rows.
-The cost of a batch is its own rows plus the tail hours, not the whole state.
+The cost of a batch is its own rows, a read of the tail's sessions, and a
+rewrite of the hours it changes, not the whole state.
 
 Session numbers are not stored: a late session renumbers every later session
 of its key, so numbers are given when the table is read, by a window over a
@@ -121,15 +127,16 @@ def _end_hour(end_s: F.Column) -> F.Column:
 def merge_tail(
     hits: DataFrame,
     sessions: DataFrame,
-    urls: DataFrame | None,
     key: str,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Stored sessions (and URL rows) after adding ``hits`` to the tail ``sessions`` and ``urls``.
-
-    ``hits`` are prepared hits with a time.  Both results carry the
-    ``end_hour`` of their session.  Keys of the tail that the batch does not
-    touch come out unchanged: their intervals are already apart.
+) -> DataFrame:
+    """Merged sessions after adding ``hits`` to the tail ``sessions``.
+
+    ``hits`` are prepared hits with a time.  One row per merged session with
+    the stored columns, ``start_s``/``end_s``, its ``end_hour``, ``_changed``
+    (1 when a new hit lies in it) and ``_first_hour``, the earliest hour in
+    which one of its parts ended.  Sessions of the tail that the batch does
+    not touch come out unchanged: their intervals are already apart.
     """
     points = hits.groupBy(key, "epoch_s").agg(
         F.count("url").alias("n_urls"),
@@ -147,6 +154,7 @@ def merge_tail(
         F.col("end_time").alias("last_ts"),
         F.col("processing_time").alias("proc"),
         F.col("bytes_exchanged").alias("bytes"),
+        F.lit(0).alias("_new"),
     ).unionByName(
         points.select(
             key,
@@ -157,6 +165,7 @@ def merge_tail(
             "last_ts",
             "proc",
             "bytes",
+            F.lit(1).alias("_new"),
         )
     )
 
@@ -174,15 +183,40 @@ def merge_tail(
         F.max("last_ts").alias("end_time"),
         F.sum("proc").cast("double").alias("processing_time"),
         F.sum("bytes").cast("bigint").alias("bytes_exchanged"),
+        F.max("_new").alias("_changed"),
+        _end_hour(F.min("end_s")).alias("_first_hour"),
     )
-    merged = merged.withColumn(PARTITION_COLUMN, _end_hour(F.col("end_s")))
-    new_sessions = merged.select(*session_schema(key).fieldNames(), PARTITION_COLUMN)
-
-    if urls is None:
-        return new_sessions, None
-    # Every URL row moves to the merged session that covers it: each covered
-    # minute belongs to one session, so an equi-join on (key, minute) places
-    # every URL row with one match, spread by minute.
+    return merged.withColumn(PARTITION_COLUMN, _end_hour(F.col("end_s"))).drop("_group")
+
+
+def touched_hours(merged: DataFrame) -> list[int]:
+    """Stored hours whose sessions a batch changes, from :func:`merge_tail`'s rows.
+
+    A changed session is rewritten in the hour it now ends, and every hour in
+    which one of the stored sessions it absorbed ended loses that session,
+    so the hours from its ``_first_hour`` to its ``end_hour`` are rewritten.
+    Every other hour keeps its folder.  The list is at most one entry per
+    hour of the tail, like the manifest.
+    """
+    spans = merged.where(F.col("_changed") == 1).select(
+        F.explode(F.sequence("_first_hour", PARTITION_COLUMN)).alias("hour")
+    )
+    return sorted(r["hour"] for r in spans.distinct().collect())
+
+
+def place_urls(
+    hits: DataFrame,
+    urls: DataFrame,
+    merged: DataFrame,
+    key: str,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+) -> DataFrame:
+    """Stored URL rows of ``merged`` sessions from the stored ``urls`` and the new ``hits``.
+
+    Every URL row moves to the merged session that covers it: each covered
+    minute belongs to one session, so an equi-join on (key, minute) places
+    every URL row with one match, spread by minute.
+    """
     width = slice_width(gap_seconds)
     url_points = urls.select(key, F.col("start_s").alias("s"), "url").unionByName(
         hits.select(key, F.col("epoch_s").alias("s"), "url")
@@ -192,8 +226,7 @@ def merge_tail(
     covered = F.sequence(F.floor(F.col("start_s") / F.lit(width)), F.floor(F.col("end_s") / F.lit(width)))
     session_minutes = merged.select(key, F.explode(covered).alias("_slice"), "start_s", PARTITION_COLUMN)
     placed = points_by_minute.join(session_minutes, [key, "_slice"])
-    new_urls = placed.select(key, "start_s", "url", PARTITION_COLUMN).distinct()
-    return new_sessions, new_urls
+    return placed.select(key, "start_s", "url", PARTITION_COLUMN).distinct()
 
 
 def number_sessions(stored: DataFrame, key: str) -> DataFrame:
@@ -288,18 +321,25 @@ class SessionStream:
                 self._commit(spark, previous, batch_id)
                 return
             cut = tail_start_hour(earliest, self.gap_seconds)
-            entries = [e for e in previous if e[0] < cut]
             tail = [e for e in previous if e[0] >= cut]
-            sessions = _read_folders(spark, [p for _, t, p in tail if t == "sessions"], session_schema(self.key))
-            urls = None
-            if self.keep_urls:
-                urls = _read_folders(spark, [p for _, t, p in tail if t == "urls"], url_schema(self.key))
-            new_sessions, new_urls = merge_tail(hits, sessions, urls, self.key, self.gap_seconds)
-            if new_urls is not None:
-                written = write_version(spark, new_urls, self.urls_root, batch_id, PARTITION_COLUMN)
-                entries += [(h, "urls", p) for h, p in partition_folders(spark, written, PARTITION_COLUMN)]
-            written = write_version(spark, new_sessions, self.sessions_root, batch_id, PARTITION_COLUMN)
-            entries += [(h, "sessions", p) for h, p in partition_folders(spark, written, PARTITION_COLUMN)]
+            stored = _read_folders(spark, [p for _, t, p in tail if t == "sessions"], session_schema(self.key))
+            merged = merge_tail(hits, stored, self.key, self.gap_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                touched = touched_hours(merged)
+                rewrite = set(touched)
+                rewritten = merged.where(F.col(PARTITION_COLUMN).isin(touched))
+                entries = [e for e in previous if e[0] not in rewrite]
+                if self.keep_urls:
+                    url_folders = [p for h, t, p in tail if t == "urls" and h in rewrite]
+                    urls = _read_folders(spark, url_folders, url_schema(self.key))
+                    new_urls = place_urls(hits, urls, rewritten, self.key, self.gap_seconds)
+                    written = write_version(spark, new_urls, self.urls_root, batch_id, PARTITION_COLUMN)
+                    entries += [(h, "urls", p) for h, p in partition_folders(spark, written, PARTITION_COLUMN)]
+                new_sessions = rewritten.select(*session_schema(self.key).fieldNames(), PARTITION_COLUMN)
+                written = write_version(spark, new_sessions, self.sessions_root, batch_id, PARTITION_COLUMN)
+                entries += [(h, "sessions", p) for h, p in partition_folders(spark, written, PARTITION_COLUMN)]
+            finally:
+                merged.unpersist()
             self._commit(spark, entries, batch_id)
         finally:
             hits.unpersist()

@@ -105,21 +105,28 @@ def _version_of(folder: str) -> str:
     return next(part for part in folder.split("/") if part.startswith("v="))
 
 
-def test_a_batch_rewrites_only_the_hours_it_can_change(spark):
+def test_a_batch_rewrites_only_the_hours_it_changes(spark):
     root = new_run_folder(spark, "test-stream")
     state = streaming.SessionStream(f"{root}/state", key="ip", keep_urls=True)
-    # Made-up hits: one session per hour for six hours, then a hit that extends the last one.
+    # Made-up hits: one session per hour for six hours, then a hit that extends the last one,
+    # a late hit that starts a session of its own, and three late hits that bridge two sessions.
     hourly = [_row("a", h * 3600, f"/h{h}") for h in range(6)] + [_row("q", 30, "/q")]
-    batches = [hourly, [_row("a", 5 * 3600 + 100, "/more")], [_row("a", 2 * 3600 + 1000, "/late")]]
+    bridge = [_row("a", 3 * 3600 + 900 * k, f"/b{k}") for k in (1, 2, 3)]
+    batches = [hourly, [_row("a", 5 * 3600 + 100, "/more")], [_row("a", 2 * 3600 + 1000, "/late")], bridge]
+    base_hour = int(BASE.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600
+    owners_after = []
     for batch_id, rows in enumerate(batches):
         state.process(spark.createDataFrame(rows, ACCESS_LOG_SCHEMA), batch_id)
         state.process(spark.createDataFrame(rows, ACCESS_LOG_SCHEMA), batch_id)  # a replay changes nothing
+        owners_after.append({(h - base_hour, t): _version_of(p) for h, t, p in state.manifest(spark)})
 
-    base_hour = int(BASE.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600
-    owners = {(h - base_hour, t): _version_of(p) for h, t, p in state.manifest(spark)}
-    assert owners[(0, "sessions")] == owners[(1, "sessions")] == "v=0"
-    assert owners[(2, "sessions")] == owners[(5, "sessions")] == "v=2"
-    assert owners[(0, "urls")] == "v=0" and owners[(5, "urls")] == "v=2"
+    after_late = owners_after[2]
+    assert [after_late[(h, "sessions")] for h in range(6)] == ["v=0", "v=0", "v=2", "v=0", "v=0", "v=1"]
+    assert [after_late[(h, "urls")] for h in range(6)] == ["v=0", "v=0", "v=2", "v=0", "v=0", "v=1"]
+    # The bridged session ends in hour 4, so hour 3 loses its only session and its folder.
+    final = owners_after[3]
+    assert (3, "sessions") not in final and (3, "urls") not in final
+    assert [final[(h, "sessions")] for h in (0, 1, 2, 4, 5)] == ["v=0", "v=0", "v=2", "v=3", "v=1"]
 
     rows = [r for b in batches for r in b]
     expected = _batch_sessions_of(spark, rows, "ip")
@@ -128,7 +135,7 @@ def test_a_batch_rewrites_only_the_hours_it_can_change(spark):
     expected_urls = summarize.session_urls(hits, "ip")
     assert sorted(map(repr, state.urls(spark).collect())) == sorted(map(repr, expected_urls.collect()))
     a = state.sessions(spark).where("ip = 'a'").orderBy("session_id").collect()
-    assert [r["total_requests"] for r in a] == [1, 1, 1, 1, 1, 1, 2]
+    assert [r["total_requests"] for r in a] == [1, 1, 1, 1, 5, 2]
 
 
 def test_a_batch_without_timed_hits_keeps_the_state(spark):
