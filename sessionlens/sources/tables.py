@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,9 +48,4 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared root for one run."""
-    root = shared_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        local = path[5:] if path.startswith("file:") else path
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"

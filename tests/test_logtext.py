@@ -33,6 +33,8 @@ def _fields(line: str) -> list[str]:
             while j < n and line[j] != '"':
                 j += 2 if line[j] == "\\" else 1
             j = min(j + 1, n)
+            while j < n and line[j] != " ":
+                j += 1
         else:
             j = line.find(" ", i)
             j = n if j < 0 else j
@@ -114,6 +116,88 @@ def test_blank_lines_give_no_row(spark):
     assert ingest.parse_numbered_lines(lines).count() == 1
 
 
+# Made-up lines for the test, with the fields expected of each.
+HAND_LINES = [
+    (
+        '2024-01-01T00:00:01.123456Z lb-a 192.0.2.1:1000 10.1.0.1:80 0.25 0.5 0.25 200 200 10 90 "GET http://example.com/a HTTP/1.1" "AgentA/1.0 (X11; Linux)" - -',
+        (dt.datetime(2024, 1, 1, 0, 0, 1, 123456), "lb-a", "192.0.2.1:1000", "10.1.0.1:80", 0.25, 0.5, 0.25, 200, 200, 10, 90, "GET http://example.com/a HTTP/1.1", "AgentA/1.0 (X11; Linux)", "-", "-"),
+        False,
+    ),
+    (
+        '2024-01-01T00:00:02.123456Z lb-a 192.0.2.1:1000 - -1 -1 -1 504 0 0 0 "GET http://example.com/a HTTP/1.1" "-" - -',
+        (dt.datetime(2024, 1, 1, 0, 0, 2, 123456), "lb-a", "192.0.2.1:1000", "-", -1.0, -1.0, -1.0, 504, 0, 0, 0, "GET http://example.com/a HTTP/1.1", "-", "-", "-"),
+        False,
+    ),
+    (
+        '2024-01-01T00:00:03.123456Z lb-a 192.0.2.1:1000 10.1.0.1:80 0.25 0.5 0.25 - - 10 90 "- - - " "-" - -',
+        (dt.datetime(2024, 1, 1, 0, 0, 3, 123456), "lb-a", "192.0.2.1:1000", "10.1.0.1:80", 0.25, 0.5, 0.25, None, None, 10, 90, "- - - ", "-", "-", "-"),
+        True,
+    ),
+    (
+        '2024-01-01T00:00:04.123456Z lb-a 192.0.2.1:1000 10.1.0.1:80 0.25 0.5 0.25 200 200 10 90 "GET /a HTTP/1.1" "" - -',
+        (dt.datetime(2024, 1, 1, 0, 0, 4, 123456), "lb-a", "192.0.2.1:1000", "10.1.0.1:80", 0.25, 0.5, 0.25, 200, 200, 10, 90, "GET /a HTTP/1.1", None, "-", "-"),
+        False,
+    ),
+    (
+        "2024-01-01T00:00:05.123456Z lb-a 192.0.2.1:1000 10.1.0.1:80",
+        (dt.datetime(2024, 1, 1, 0, 0, 5, 123456), "lb-a", "192.0.2.1:1000", "10.1.0.1:80", *[None] * 11),
+        True,
+    ),
+    (
+        '2024-01-01T00:00:06.123456Z lb-a c b 0.25 0.5 0.25 200 200 10 90 "GET /a HTTP/1.1" "A" - - extra',
+        (dt.datetime(2024, 1, 1, 0, 0, 6, 123456), "lb-a", "c", "b", 0.25, 0.5, 0.25, 200, 200, 10, 90, "GET /a HTTP/1.1", "A", "-", "-"),
+        True,
+    ),
+    (
+        'not-a-time lb-a c b 0.25 0.5 0.25 200 200 10 90 "GET /a HTTP/1.1" "A" - -',
+        (None, "lb-a", "c", "b", 0.25, 0.5, 0.25, 200, 200, 10, 90, "GET /a HTTP/1.1", "A", "-", "-"),
+        True,
+    ),
+    (
+        '2024-01-01T00:00:08.123456Z lb-a c b 0.25 0.5 0.25 200 200 10 90 "GET /a HTTP/1.1" "A \\"x\\" B" - -',
+        (dt.datetime(2024, 1, 1, 0, 0, 8, 123456), "lb-a", "c", "b", 0.25, 0.5, 0.25, 200, 200, 10, 90, "GET /a HTTP/1.1", 'A "x" B', "-", "-"),
+        False,
+    ),
+    # Cut right after a backslash inside the agent: the open quote is one field.
+    (
+        '2024-01-01T00:00:09.123456Z lb-a c b 0.25 0.5 0.25 200 200 10 90 "GET /a HTTP/1.1" "Moz (X11; \\',
+        (dt.datetime(2024, 1, 1, 0, 0, 9, 123456), "lb-a", "c", "b", 0.25, 0.5, 0.25, 200, 200, 10, 90, "GET /a HTTP/1.1", '"Moz (X11; \\', None, None),
+        True,
+    ),
+    # A leading space opens with an empty first field.
+    (" lb-a c", (None, "lb-a", "c", *[None] * 12), True),
+    # Text straight after a closing quote stays with its field.
+    (
+        '2024-01-01T00:00:10.123456Z lb-a c b 0.25 0.5 0.25 200 200 10 90 "GET /a HTTP/1.1" "A"junk - -',
+        (dt.datetime(2024, 1, 1, 0, 0, 10, 123456), "lb-a", "c", "b", 0.25, 0.5, 0.25, 200, 200, 10, 90, "GET /a HTTP/1.1", '"A"junk', "-", "-"),
+        False,
+    ),
+]
+
+
+def test_hand_checked_lines(spark):
+    lines = spark.createDataFrame([("f", i, x[0]) for i, x in enumerate(HAND_LINES)], "file_name string, line_no long, line string")
+    for got in ingest.parse_numbered_lines(lines).collect():
+        line, expected, corrupt = HAND_LINES[got["line_no"]]
+        assert tuple(got[c] for c in LOG_COLUMNS) == expected, line
+        assert got["corrupt"] == corrupt, line
+    bad = {r["line_no"] for r in ingest.corrupt_lines(lines).collect()}
+    assert bad == {i for i, x in enumerate(HAND_LINES) if x[2]}
+
+
+def test_very_long_quoted_fields(spark):
+    request, agent = "GET /" + "x" * 100_000 + " HTTP/1.1", "a \\\\" * 25_000
+    line = f'2024-01-01T00:00:01.000000Z lb c b 1 1 1 200 200 1 1 "{request}" "{agent}" - -'
+    row = logtext.parse_log_lines(spark.createDataFrame([(line,)], "line string")).first()
+    assert row["request"] == request and row["user_agent"] == "a \\" * 25_000
+
+
+def test_quarantine_splits_each_line_once(spark):
+    lines = spark.createDataFrame([("f", 1, "x")], "file_name string, line_no long, line string")
+    plan = ingest.corrupt_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def _odd_log(spark):
     # Made-up rows for the test: quotes, backslashes, empty and '-' values, NULLs, Unicode, spaces.
     ts = dt.datetime(2026, 5, 4, 1, 2, 3, 456789)
