@@ -38,6 +38,7 @@ from sessionlens.sources.tables import read_table
 REGISTERS = 256
 MANTISSA_BITS = 10
 BAND = 6
+BANDS = REGISTERS // BAND
 BLOCK_ROWS = 1024
 
 # For each register, the order in which it looks for a filled one if it is empty.
@@ -142,9 +143,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _across_components(members: DataFrame, percent: int) -> DataFrame:
     """Promising pairs between the components that share a band value.
 
-    ``members``: ``band_key, component, node, n_shingles, registers``.  A band
-    value's rows are dealt into blocks; each pair of blocks is compared in one
-    task, so no task needs more than two blocks in memory.
+    ``members``: ``band, band_key, component, node, n_shingles, registers``.  A
+    band value's rows are dealt into blocks; each pair of blocks is compared in
+    one task, so no task needs more than two blocks in memory.  A pair that
+    shares several bands is left to the first of them.
     """
     lowest = _lowest_estimate(percent)
     ratio = percent / 100
@@ -153,17 +155,23 @@ def _across_components(members: DataFrame, percent: int) -> DataFrame:
     dealt = members.join(blocks, "band_key").withColumn("own", own)
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumn("group", F.xxhash64("band_key", F.least("own", "other"), F.greatest("own", "other")))
-    dealt = dealt.select("group", "component", "node", "n_shingles", "registers").repartition("group").sortWithinPartitions("group", "node")
+    dealt = dealt.withColumn("across", F.col("own") != F.col("other"))
+    dealt = dealt.select("group", "across", "own", "band", "component", "node", "n_shingles", "registers").repartition("group").sortWithinPartitions("group", "node")
 
     def compare(rows: pa.Table) -> tuple[list, list]:
-        component, node, size = (np.asarray(rows.column(x)) for x in ("component", "node", "n_shingles"))
+        component, node, size, own = (np.asarray(rows.column(x)) for x in ("component", "node", "n_shingles", "own"))
+        band, across = rows.column("band")[0].as_py(), rows.column("across")[0].as_py()
         codes = np.frombuffer(b"".join(rows.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
         a, b = [], []
         for i in range(len(node) - 1):
             later = slice(i + 1, None)
             fits = np.minimum(size[i], size[later]) >= ratio * np.maximum(size[i], size[later])
-            at = np.flatnonzero(fits & (component[later] != component[i])) + i + 1
-            near = at[estimate((codes[at] == codes[i]).mean(axis=1), size[i], size[at].astype(float)) >= lowest] if len(at) else at
+            at = np.flatnonzero(fits & (component[later] != component[i]) & ((own[later] != own[i]) == across)) + i + 1
+            if not len(at):
+                continue
+            equal = codes[at] == codes[i]
+            first = equal[:, : BANDS * BAND].reshape(-1, BANDS, BAND).all(axis=2).argmax(axis=1)
+            near = at[(first == band) & (estimate(equal.mean(axis=1), size[i], size[at].astype(float)) >= lowest)]
             a += [node[i]] * len(near)
             b += node[near].tolist()
         return a, b
@@ -174,7 +182,7 @@ def _across_components(members: DataFrame, percent: int) -> DataFrame:
             if a:
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return dealt.mapInArrow(pairs, "a long, b long").distinct()
+    return dealt.mapInArrow(pairs, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -182,7 +190,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``
     (the smallest id that links lead to) and ``kept`` (whether that is the
-    document itself).  A text of fewer than ``shingle_words`` words is one
+    document itself).  The bands are made for a ``percent`` of 80 or more.
+    A text of fewer than ``shingle_words`` words is one
     shingle; a NULL, empty or blank one has none and links with nothing.  A
     row without an id is linked with nothing and kept.
     """
@@ -194,8 +203,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "registers").dropDuplicates(["node"])
 
     width = 2 * BAND
-    values = [F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(REGISTERS // BAND)]
-    bands = nodes.select("node", F.explode(F.array(*values)).alias("band_key"))
+    values = [F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(BANDS)]
+    bands = nodes.select("node", F.posexplode(F.array(*values)).alias("band", "band_key"))
     pivots = bands.groupBy("band_key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
     bands = stored(bands.join(pivots.drop("last"), "band_key"), "bands")
     near = stored(nodes.join(bands.select("node").distinct(), "node", "left_semi"), "near-nodes")
@@ -204,7 +213,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     pairs = bands.where("pivot < node").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_confirmed(_promising(pairs, near, percent), sets, percent), "links")
-    named = bands.join(components(links), "node", "left").select("band_key", "node", F.coalesce("component", "node").alias("component"))
+    named = bands.join(components(links), "node", "left").select("band", "band_key", "node", F.coalesce("component", "node").alias("component"))
     mixed = named.groupBy("band_key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     members = named.join(mixed.select("band_key"), "band_key", "left_semi").join(near, "node")
     more = stored(_confirmed(_across_components(members, percent), sets, percent), "links")

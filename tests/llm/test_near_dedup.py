@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from sessionlens.llm import near_dedup as near_dedup_module
 from sessionlens.llm import words
 from sessionlens.llm.near_dedup import REGISTERS, estimate, near_dedup, near_duplicates, sketch
 
@@ -60,6 +61,19 @@ def test_small_and_odd_texts(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_many_copies_that_differ_from_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup_module, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(9)
+    base, rows = [f"w{x}" for x in range(150)], []
+    for i in range(90):  # made-up copies around the limit, some linked through others only
+        copy = list(base)
+        for at in rng.integers(0, 150, rng.integers(1, 7)):
+            copy[at] = f"own{i}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert _got(near_duplicates(docs, 4)) == brute_force(rows, 4)
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(2)
     for n in (10, 300, 20000):
