@@ -29,6 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sessionlens.llm.tables import stored, text_rows
 from sessionlens.sources.tables import read_table
@@ -41,7 +42,7 @@ MAX_EVICTIONS = 500
 
 COUNTS_SCHEMA = "shard int, digest binary, n_docs long"
 FILTERS_SCHEMA = "shard int, slots binary"
-CLEANED_SCHEMA = "doc_id long, text string, n_lines long, n_dropped long"
+CLEANED_SCHEMA = "text string, n_lines long, n_dropped long"
 
 
 class CuckooFilter:
@@ -220,7 +221,9 @@ class LineIndex:
         return LineIndex(counts, filters, self.min_docs, self.min_chars, self.shards)
 
     def clean(self, docs: DataFrame, max_filter_bytes: int = 64 << 20) -> DataFrame:
-        """``docs`` without their shared lines: ``doc_id, text, n_lines, n_dropped``, a row for each row.
+        """``docs`` without their shared lines: ``doc``, ``text``, ``n_lines``, ``n_dropped``, a row for each row.
+
+        ``doc`` holds the row's columns other than ``text``, unchanged.
 
         Lines that stay keep their order and are joined by ``\\n``; an empty
         or NULL text is one empty line.
@@ -247,6 +250,7 @@ class LineIndex:
 
     def _clean_by_filter(self, docs: DataFrame, held: dict[int, bytes], exceptions: set[bytes]) -> DataFrame:
         sent = docs.sparkSession.sparkContext.broadcast((held, exceptions))
+        rows = _as_bytes(docs)
         min_chars, shards = self.min_chars, self.shards
 
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +266,7 @@ class LineIndex:
                     dropped[i] = _counts(flat[i], min_chars) and digests[i].tobytes() not in wrong
                 yield _kept_lines(batch, texts, dropped, [len(ks) for ks in keys])
 
-        return _as_bytes(docs).mapInArrow(clean, CLEANED_SCHEMA)
+        return rows.mapInArrow(clean, _cleaned_schema(rows))
 
     def _clean_by_join(self, docs: DataFrame) -> DataFrame:
         shared = self.counts.where(F.col("n_docs") >= self.min_docs).select("digest")
@@ -288,11 +292,17 @@ class LineIndex:
                     sizes.append(len(found))
                 yield _kept_lines(batch, texts, np.array(dropped, dtype=bool), sizes)
 
-        return rows.join(gone, "row", "left").select("doc_id", "text", "gone").mapInArrow(clean, CLEANED_SCHEMA)
+        return rows.join(gone, "row", "left").select("doc", "text", "gone").mapInArrow(clean, _cleaned_schema(rows))
 
 
 def _as_bytes(docs: DataFrame) -> DataFrame:
-    return text_rows(docs).select("doc_id", F.col("text").cast("binary").alias("text"))
+    """``doc``, a struct of all columns but the text, and ``text`` as bytes."""
+    others = F.struct(*[docs[name] for name in docs.columns if name != "text"])
+    return docs.select(others.alias("doc"), F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))
+
+
+def _cleaned_schema(rows: DataFrame) -> StructType:
+    return StructType([rows.schema["doc"], *StructType.fromDDL(CLEANED_SCHEMA)])
 
 
 def _filters(slots: dict[int, bytes]) -> dict[int, CuckooFilter]:
@@ -318,8 +328,8 @@ def _kept_lines(batch: pa.RecordBatch, texts: list[bytes], dropped: np.ndarray,
         gone = dropped[end - size : end]
         kept.append(b"\n".join(line for line, x in zip(text.split(b"\n"), gone) if not x) if gone.any() else text)
     n_dropped = [int(dropped[e - s : e].sum()) for e, s in zip(ends, sizes)]
-    columns = [batch.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(n_dropped, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_lines", "n_dropped"])
+    columns = [batch.column("doc"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(n_dropped, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["doc", "text", "n_lines", "n_dropped"])
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,4 +340,4 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     cleaned = LineIndex.build(docs, min_docs=10, min_chars=1).clean(docs)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

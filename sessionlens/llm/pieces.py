@@ -213,8 +213,12 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     return encoded.select("doc_id", "pieces").mapInArrow(decode, f"{ENCODED_SCHEMA}, text string")
 
 
-def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document of ``documents`` as piece ids, with the SHA-256 of the text decoded from them."""
-    model = read_model()
-    decoded = decode_documents(encode_documents(read_table(spark, data_dir, "documents"), model), model)
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """``doc_id, pieces, n_pieces`` of every row, with the SHA-256 of the text decoded from them."""
+    decoded = decode_documents(encode_documents(docs, model), model)
     return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document of ``documents`` as piece ids."""
+    return round_trip(read_table(spark, data_dir, "documents"), read_model())

@@ -33,7 +33,7 @@ def brute_force(texts, min_docs, min_chars=1):
 
 
 def _rows(df):
-    return {r["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in df.collect()}
+    return {r["doc"]["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in df.collect()}
 
 
 # Made-up texts: NULL, empty, blank lines, edges, cases, non-ASCII letters, a repeat within one text, a long one.
