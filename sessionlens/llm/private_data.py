@@ -32,6 +32,9 @@ PRECISION = 0.95
 # Labelled candidates that the trees learn from, at most; picked by a hash.
 MAX_LABELLED = 20_000
 
+# Matches whose places are worked out together.
+PART = 100
+
 # Patterns with a rule, in the order in which spans with the same start are listed.  Repetitions are possessive and
 # matches start at the start of a run of fitting characters, which finds the same matches in linear time.
 RULED = {
@@ -58,7 +61,7 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     """Matches of a pattern in order: kind, text, the 24 characters before it, start and end in code points."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     gaps = F.zip_with(found, between, lambda m, b: F.struct(m.alias("found"), F.right(b, F.lit(24)).alias("before"), F.length(b).alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_MATCH}>").alias("out"))
+    whole = F.filter(gaps, lambda m: m["found"].isNotNull())
 
     def place(state: Column, m: Column) -> Column:
         begin = state["at"] + m["gap"]
@@ -66,7 +69,15 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         match = F.struct(F.lit(KINDS.index(kind)).alias("kind"), m["found"], m["before"], begin.alias("start"), end.alias("end"))
         return F.struct(end.alias("at"), F.array_append(state["out"], match).alias("out"))
 
-    placed = F.aggregate(F.filter(gaps, lambda m: m["found"].isNotNull()), start, place, lambda state: state["out"])
+    def place_part(state: Column, part: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(f"array<{_MATCH}>").alias("out"))
+        placed = lambda done: F.struct(done["at"].alias("at"), F.array_append(state["parts"], done["out"]).alias("parts"))
+        return F.aggregate(part, start, place, placed)
+
+    # Appending copies an array, so matches are gathered in short parts.
+    parts = lambda found: F.transform(F.sequence(F.lit(0), F.floor(F.size(found) / PART).cast("int")), lambda i: F.slice(found, i * PART + 1, F.lit(PART)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_MATCH}>>").alias("parts"))
+    placed = F.flatten(F.aggregate(F.transform(F.array(whole), parts)[0], start, place_part, lambda state: state["parts"]))
     need = _NEEDS.get(kind)
     return F.when(F.contains(text, F.lit(need)), placed).otherwise(F.array().cast(f"array<{_MATCH}>")) if need else placed
 
