@@ -103,7 +103,7 @@ new AS (
     min(min(epoch_s)) OVER (PARTITION BY ip) AS first_s
   FROM numbered GROUP BY ip, k),
 settled AS (
-  SELECT n.*, o.session_id AS c_id, o.start_time AS c_start, o.total_requests AS c_requests,
+  SELECT n.*, o.session_id AS c_id, o.start_time AS c_start, o.last_time AS c_last, o.total_requests AS c_requests,
     o.processing_time AS c_processing, o.bytes_exchanged AS c_bytes,
     o.session_id IS NOT NULL AND n.first_s - epoch_us(o.last_time) // 1000000 <= 900 AS cont
   FROM new n LEFT JOIN open_sessions o USING (ip))
@@ -112,8 +112,8 @@ SELECT ip,
   CAST(CASE WHEN cont AND k = 1 THEN total_requests + c_requests ELSE total_requests END AS BIGINT)
     AS total_requests,
   CASE WHEN cont AND k = 1 THEN c_start ELSE start_time END AS start_time,
-  end_time,
-  CAST(CASE WHEN cont AND k = 1 THEN epoch_us(end_time) // 1000000 - epoch_us(c_start) // 1000000
+  CASE WHEN cont AND k = 1 THEN greatest(end_time, c_last) ELSE end_time END AS end_time,
+  CAST(CASE WHEN cont AND k = 1 THEN epoch_us(greatest(end_time, c_last)) // 1000000 - epoch_us(c_start) // 1000000
     ELSE duration END AS BIGINT) AS duration,
   CASE WHEN cont AND k = 1 AND NOT (processing_time IS NULL AND c_processing IS NULL)
     THEN coalesce(processing_time, 0) + coalesce(c_processing, 0) ELSE processing_time END AS processing_time,

@@ -3,7 +3,9 @@
 Some teams sessionize each calendar day of logs as its own run, so a
 session never crosses midnight and a day can be recomputed alone.  The table
 is written with dynamic partition overwrite: rerunning some days replaces
-exactly those day partitions and leaves the others untouched.
+exactly those day partitions and leaves the others untouched.  A rerun day gets
+one row without a session number, which readers leave out, so that its
+partition is replaced even when it has no hits left.
 """
 
 from __future__ import annotations
@@ -50,6 +52,9 @@ def write_days(
     if days is not None:
         hits = hits.where(_on_days(F.col("request_timestamp"), days))
     sessions = daily_session_summaries(hits, gap_seconds)
+    if days:
+        replaced = hits.sparkSession.createDataFrame([(d,) for d in days], "day date")
+        sessions = sessions.unionByName(replaced, allowMissingColumns=True)
     (
         sessions.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -60,4 +65,4 @@ def write_days(
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The day-partitioned table with its declared column types."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).where("session_id IS NOT NULL").select(*schema.fieldNames())

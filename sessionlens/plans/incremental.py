@@ -76,6 +76,8 @@ def continue_sessions(
     s = s.withColumn("_continues", continues)
     k = F.col("session_id")
     merge = F.col("_continues") & (k == F.lit(1))
+    # Late hits may all lie before the carried last hit, which then stays the end.
+    end_time = F.when(merge, F.greatest("end_time", "c_last")).otherwise(F.col("end_time"))
     number = (
         F.when(F.col("c_id").isNull(), k)
         .when(F.col("_continues"), F.col("c_id") + k - F.lit(1))
@@ -89,8 +91,8 @@ def continue_sessions(
         .cast("bigint")
         .alias("total_requests"),
         F.when(merge, F.col("c_start")).otherwise(F.col("start_time")).alias("start_time"),
-        F.col("end_time"),
-        F.when(merge, F.unix_seconds(F.col("end_time")) - F.unix_seconds(F.col("c_start")))
+        end_time.alias("end_time"),
+        F.when(merge, F.unix_seconds(end_time) - F.unix_seconds(F.col("c_start")))
         .otherwise(F.col("duration"))
         .cast("bigint")
         .alias("duration"),

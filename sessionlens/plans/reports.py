@@ -48,6 +48,9 @@ VISITOR_REPORTS = (
 # Number of IPs in each IP ranking report.
 TOP_IPS = 100
 
+# Folder, inside a run's output folder, of the numbers of distinct visitors and the overall mean durations.
+FIGURES = "figures"
+
 # Folder, inside a run's output folder, of the cleaned hits both passes read.
 CLEANED_HITS = "_cleaned_hits"
 
@@ -147,13 +150,18 @@ def run_reports(
     """Clean ``raw`` once and write the reports of each key in ``keys`` under ``out_root``.
 
     Fails on an existing report folder unless ``overwrite`` is true.  The
-    cleaned hits stay in ``out_root/_cleaned_hits`` after the run.
+    cleaned hits stay in ``out_root/_cleaned_hits`` after the run, and
+    ``out_root/figures`` holds the run's figures, one row each.
     """
     run = ReportRun(root=out_root)
     hits = stage_hits(raw, f"{out_root}/{CLEANED_HITS}", overwrite)
     run.paths[CLEANED_HITS] = f"{out_root}/{CLEANED_HITS}"
     for key in keys:
         run_pass(hits, key, out_root, run, overwrite, gap_seconds)
+    rows = [(name, None if value is None else float(value)) for name, value in run.figures.items()]
+    figures = raw.sparkSession.createDataFrame(rows, "figure string, value double")
+    run.paths[FIGURES], run.schemas[FIGURES] = f"{out_root}/{FIGURES}", figures.schema
+    write_report(figures, run.paths[FIGURES], overwrite=overwrite)
     return run
 
 

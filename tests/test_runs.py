@@ -61,3 +61,26 @@ def test_rerunning_one_day_replaces_only_that_day(spark, small_dir):
         assert (now == files_before[d]) == (d != days[1])
     assert daily.read_days(spark, path, schema).where(F.to_date("start_time") != F.col("day")).count() == 0
     assert isinstance(days[0], dt.date)
+
+
+def test_a_rerun_day_without_hits_ends_empty(spark, tiny_dir):
+    hits = load_hits(spark, tiny_dir)
+    path = f"{new_run_folder(spark, 'test-daily')}/sessions"
+    daily.write_days(hits, path)
+    schema = daily.daily_session_summaries(hits).schema
+    first, *others = sorted({r["day"] for r in daily.read_days(spark, path, schema).select("day").collect()})
+    daily.write_days(hits.limit(0), path, days=[first])
+    assert {r["day"] for r in daily.read_days(spark, path, schema).collect()} == set(others)
+
+
+def test_late_hits_leave_the_end_of_a_carried_session(spark):
+    # Made-up session from 09:30 to 10:00 and one hit at 09:50 that arrives late.
+    at = lambda minute: dt.datetime(2026, 5, 4, 9, minute) if minute < 60 else dt.datetime(2026, 5, 4, 10)
+    carried = spark.createDataFrame([("10.0.0.1", 4, at(30), at(60), 5, 1.0, 10)], incremental.OPEN_SESSION_SCHEMA)
+    hit = [("10.0.0.1", "/a", at(50), 1.0, 10)]
+    hits = spark.createDataFrame(hit, "ip string, url string, request_timestamp timestamp, processing_time double, bytes_exchanged long")
+    hits = hits.withColumn("epoch_s", F.unix_seconds("request_timestamp"))
+    changed = incremental.continue_sessions(carried, hits)
+    row = changed.first()
+    assert (row["session_id"], row["total_requests"], row["end_time"], row["duration"]) == (4, 6, at(60), 1800)
+    assert incremental.next_open_sessions(carried, changed).first()["last_time"] == at(60)
