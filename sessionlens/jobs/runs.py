@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.jobs.hits import load_hits, with_hits
-from sessionlens.plans import daily, incremental, reports, views
+from sessionlens.operators import profile
+from sessionlens.plans import daily, daily_reports, incremental, ingest, reports, views
 from sessionlens.sources.tables import new_run_folder, read_access_log, read_table
 
 
@@ -35,6 +36,31 @@ def visitor_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report_job(spark, data_dir, ("id",), reports.VISITOR_REPORTS)
 
 
+def session_report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the nine session reports for each UTC day, every day as its own run; each report's rows per day."""
+    return daily_reports.write_report_days(load_hits(spark, data_dir), new_run_folder(spark, "day-reports"))
+
+
+def log_text_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw log lines to the nine session reports: ingest, quarantine, report, and return the run's figures.
+
+    The figures are the rows of each report, the lines read and quarantined,
+    the invalid records, the distinct visitors of both keys and their overall
+    mean durations.  They are written as the table ``run_figures`` beside the reports.
+    """
+    root = new_run_folder(spark, "log-to-reports")
+    lines = read_table(spark, data_dir, "log_lines")
+    taken = ingest.ingest_lines(spark, lines, f"{root}/_access_log", f"{root}/_quarantine")
+    raw = ingest.read_ingested(spark, taken.table_path)
+    run = reports.run_reports(raw, root)
+    rows = reports.report_row_counts(spark, run, reports.IP_REPORTS + reports.VISITOR_REPORTS).collect()
+    figures = {r["report"]: r["row_count"] for r in rows} | run.figures
+    figures |= {"lines_read": taken.rows_read, "lines_quarantined": taken.rows_quarantined}
+    figures["invalid_records"] = profile.invalid_record_count(raw).first()["invalid_count"]
+    reports.figure_table(spark, figures).write.parquet(f"{root}/run_figures")
+    return spark.read.parquet(f"{root}/run_figures")
+
+
 def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw log, hits and sessions of both keys as SQL views; one row per view with its row count."""
     views.publish(read_access_log(spark, data_dir))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Fractions reported by the duration-quantile summary.
 DEFAULT_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
+# Column names of the two engagement measures: the longest and the mean session.
+MEASURE_NAMES = {"max": "session_duration", "avg": "avg_duration"}
+
 
 def overall_average_duration(sessions: DataFrame) -> DataFrame:
     """One row: mean duration over all sessions with a duration (a mean over sessions)."""
@@ -33,14 +36,10 @@ def most_engaged(
     so ties are broken deterministically.  With ``limit`` Spark plans a top-k
     (each task keeps its best ``limit`` rows) instead of a global sort.
     """
-    if by == "max":
-        measure = F.max("duration").alias("session_duration")
-        name = "session_duration"
-    elif by == "avg":
-        measure = F.avg("duration").alias("avg_duration")
-        name = "avg_duration"
-    else:
+    if by not in MEASURE_NAMES:
         raise ValueError(f"by must be 'max' or 'avg', not {by!r}")
+    name = MEASURE_NAMES[by]
+    measure = getattr(F, by)("duration").alias(name)
     ranked = sessions.groupBy(key).agg(measure).orderBy(F.col(name).desc_nulls_last(), F.col(key).asc())
     return ranked.limit(limit) if limit is not None else ranked
 

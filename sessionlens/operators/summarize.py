@@ -40,8 +40,19 @@ def session_fragments(
     the hits, so a run that needs both summaries and URL lists can keep it.
     """
     keys = _keys(key)
+    return number_fragments(measured_fragments(hits, keys, gap_seconds, bucket_seconds), keys, gap_seconds)
+
+
+def measured_fragments(
+    hits: DataFrame,
+    key: str | Sequence[str] = "ip",
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """The fragments of :func:`session_fragments` before they are numbered."""
+    keys = _keys(key)
     s = fragments(second_profile(hits, keys), keys, gap_seconds, bucket_seconds)
-    frags = s.groupBy(*keys, "_bucket", "_frag").agg(
+    return s.groupBy(*keys, "_bucket", "_frag").agg(
         F.min("epoch_s").alias("_lo"),
         F.max("epoch_s").alias("_hi"),
         F.sum("n_hits").alias("_n_hits"),
@@ -51,7 +62,6 @@ def session_fragments(
         F.sum("proc_sum").alias("proc_sum"),
         F.sum("bytes_sum").alias("bytes_sum"),
     )
-    return number_fragments(frags, keys, gap_seconds)
 
 
 def summaries_from_fragments(numbered: DataFrame, key: str | Sequence[str] = "ip") -> DataFrame:

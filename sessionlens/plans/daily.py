@@ -33,7 +33,7 @@ def daily_session_summaries(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECO
     return sessions.select("ip", "session_id", *SESSION_MEASURES, "day")
 
 
-def _on_days(ts, days: Sequence[dt.date]):
+def on_days(ts, days: Sequence[dt.date]):
     """Timestamp range test for whole UTC days; it reaches the Parquet scan as min/max filters."""
     test = F.lit(False)
     for d in days:
@@ -50,7 +50,7 @@ def write_days(
 ) -> None:
     """Sessionize the given days (all by default) and replace those partitions under ``path``."""
     if days is not None:
-        hits = hits.where(_on_days(F.col("request_timestamp"), days))
+        hits = hits.where(on_days(F.col("request_timestamp"), days))
     sessions = daily_session_summaries(hits, gap_seconds)
     if days:
         replaced = hits.sparkSession.createDataFrame([(d,) for d in days], "day date")

@@ -140,8 +140,8 @@ def _version_number(name: str) -> int | None:
     return int(head) if head.isdigit() else None
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool, str]]:
-    """Version folders under ``root``: number, whether committed, and folder path."""
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Version folders under ``root``, committed or not: number and folder path."""
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return []
@@ -149,15 +149,18 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool, str]]:
     for status in fs.listStatus(hroot):
         n = _version_number(status.getPath().getName())
         if status.isDirectory() and n is not None:
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            found.append((n, bool(fs.exists(marker)), f"{root}/{status.getPath().getName()}"))
+            found.append((n, f"{root}/{status.getPath().getName()}"))
     return found
 
 
 def latest_committed(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
     """Number and folder of the highest committed version under ``root`` (below ``before`` if given)."""
-    committed = [(n, path) for n, ok, path in _versions(spark, root) if ok and (before is None or n < before)]
-    return max(committed) if committed else None
+    for n, path in sorted(_versions(spark, root), reverse=True):
+        if before is None or n < before:
+            fs, marker = _fs(spark, f"{path}/_SUCCESS")
+            if fs.exists(marker):
+                return n, path
+    return None
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
@@ -186,9 +189,9 @@ def write_version(
     """
     versions = _versions(spark, root)
     if number is None:
-        number = max((n for n, _, _ in versions), default=-1) + 1
+        number = max((n for n, _ in versions), default=-1) + 1
     path = f"{root}/v={number}"
-    if any(n == number for n, _, _ in versions):
+    if any(n == number for n, _ in versions):
         path = f"{path}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:

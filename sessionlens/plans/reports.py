@@ -158,13 +158,18 @@ def run_reports(
     run.paths[CLEANED_HITS] = f"{out_root}/{CLEANED_HITS}"
     for key in keys:
         run_pass(hits, key, out_root, run, overwrite, gap_seconds)
-    rows = [(name, None if value is None else float(value)) for name, value in run.figures.items()]
-    figures = raw.sparkSession.createDataFrame(rows, "figure string, value double")
+    figures = figure_table(raw.sparkSession, run.figures)
     run.paths[FIGURES], run.schemas[FIGURES] = f"{out_root}/{FIGURES}", figures.schema
     write_report(figures, run.paths[FIGURES], overwrite=overwrite)
     return run
 
 
+def figure_table(spark: SparkSession, figures: dict[str, float | int | None]) -> DataFrame:
+    """``figure, value`` for every figure of a run."""
+    rows = [(name, None if value is None else float(value)) for name, value in figures.items()]
+    return spark.createDataFrame(rows, "figure string, value double")
+
+
 def report_row_counts(spark: SparkSession, run: ReportRun, names: tuple[str, ...]) -> DataFrame:
     """One row per report: its folder name and the number of data rows written there."""
     counts = [

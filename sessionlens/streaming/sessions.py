@@ -15,21 +15,19 @@ per session with its interval and running totals, plus, for URL lists, one
 row per distinct (session, URL).  Both are laid out by the hour in which the
 session ends.
 
-Only changed hours are rewritten.  Stored sessions are already separated
-by more than the threshold, so a batch whose earliest hit is at second ``t``
-can only change sessions that end at or after ``t - threshold``; every older
-hour is final for this batch.  Each micro-batch (``foreachBatch``):
-
-1. pre-aggregates its hits to one row per key and second, so a hot key
-   contributes at most one row per second;
-2. reads the stored sessions of the hours from the one holding
-   ``t - threshold`` onwards (the tail);
-3. merges intervals and points per key with a running maximum over a window
-   ordered by start (gaps and islands); a key's rows there are its tail
-   sessions and its distinct seconds in the batch;
-4. finds the hours it changes: those from the first hour in which a part of
-   a session holding new hits ended, to the hour that session now ends.  A
-   few very late rows thus rewrite a few old hours, not every later one;
+Only changed hours are rewritten.  Stored sessions are already separated by
+more than the threshold, so a batch can only change sessions that lie within
+the threshold of one of its hits.  Each micro-batch (``foreachBatch``):
+
+1. cuts its hits into session fragments by key and hour, so a hot key adds a
+   few rows per hour however many hits it has;
+2. reads the stored sessions of the hours that a new hit can touch: the
+   manifest knows from when to when an hour's sessions reach;
+3. merges stored sessions and fragments per key with a running maximum over a
+   window ordered by start (gaps and islands);
+4. finds the hours it changes: those in which a stored part of a session
+   holding new hits ended, and the one in which that session now ends.  A
+   few very late rows thus read and rewrite a few old hours, not every later one;
 5. writes the sessions of those hours as version ``v=<batch id>``, one
    folder per end hour, with their URL rows placed by joining on (key,
    minute), never by a window, and then a manifest naming, for every hour,
@@ -39,9 +37,13 @@ hour is final for this batch.  Each micro-batch (``foreachBatch``):
 The manifest is the commit point.  A replayed batch finds its manifest and
 does nothing, and each version is built only from the last committed
 manifest, so a stop or a lost executor never loses or double counts rows.
-The cost of a batch is its own rows, a read of the tail's sessions, and a
+The cost of a batch is its own rows, a read of the hours near them, and a
 rewrite of the hours it changes, not the whole state.
 
+Batches are numbered by the stream's checkpoint.  The state remembers the
+stream that made it and refuses any other: a stream with a new checkpoint
+starts again at batch 0, and its rows would pass for batches already applied.
+
 Session numbers are not stored: a late session renumbers every later session
 of its key, so numbers are given when the table is read, by a window over a
 key's sessions (at most one per threshold of time the log spans).
@@ -49,13 +51,17 @@ key's sessions (at most one per threshold of time the log spans).
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionlens.operators import prepare
+from sessionlens.operators import prepare, summarize
 from sessionlens.operators.sessionize import slice_width
 from sessionlens.plans.incremental import latest_committed, partition_folders, read_latest, write_version
 from sessionlens.sources.logtext import parse_log_lines
@@ -70,9 +76,21 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("end_hour", T.LongType()),
         T.StructField("table", T.StringType()),
         T.StructField("path", T.StringType()),
+        T.StructField("first_s", T.LongType()),
     ]
 )
 
+STREAM_SCHEMA = "stream string"
+
+
+class StoredHour(NamedTuple):
+    """Where a table keeps the sessions that end in an hour, and the second at which the earliest of them starts."""
+
+    end_hour: int
+    table: str
+    path: str
+    first_s: int
+
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The access-log files arriving in ``path`` as a stream of typed rows."""
@@ -115,36 +133,37 @@ def url_schema(key: str) -> T.StructType:
     )
 
 
-def tail_start_hour(earliest_second: int, gap_seconds: int = DEFAULT_GAP_SECONDS) -> int:
-    """First stored hour a batch whose earliest hit is ``earliest_second`` can change."""
-    return (earliest_second - gap_seconds) // HOUR_SECONDS
+def near_hits(
+    stored: Iterable[StoredHour], hit_hours: Iterable[int], gap_seconds: int = DEFAULT_GAP_SECONDS
+) -> list[StoredHour]:
+    """The stored hours whose sessions lie within the threshold of an hour that has new hits."""
+    hours = sorted(hit_hours)
+    near = []
+    for entry in stored:
+        at = bisect_left(hours, (entry.first_s - gap_seconds) // HOUR_SECONDS)
+        if at < len(hours) and hours[at] * HOUR_SECONDS < (entry.end_hour + 1) * HOUR_SECONDS + gap_seconds:
+            near.append(entry)
+    return near
 
 
 def _end_hour(end_s: F.Column) -> F.Column:
     return F.floor(end_s / F.lit(HOUR_SECONDS)).cast("bigint")
 
 
-def merge_tail(
+def merge_hits(
     hits: DataFrame,
     sessions: DataFrame,
     key: str,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
 ) -> DataFrame:
-    """Merged sessions after adding ``hits`` to the tail ``sessions``.
+    """Merged sessions after adding ``hits`` to stored ``sessions``.
 
     ``hits`` are prepared hits with a time.  One row per merged session with
     the stored columns, ``start_s``/``end_s``, its ``end_hour``, ``_changed``
-    (1 when a new hit lies in it) and ``_first_hour``, the earliest hour in
-    which one of its parts ended.  Sessions of the tail that the batch does
-    not touch come out unchanged: their intervals are already apart.
+    (1 when a new hit lies in it) and ``_stored_hours``, the hours in which its
+    stored parts ended.  Sessions that the batch does not touch come out
+    unchanged: their intervals are already apart.
     """
-    points = hits.groupBy(key, "epoch_s").agg(
-        F.count("url").alias("n_urls"),
-        F.min("request_timestamp").alias("first_ts"),
-        F.max("request_timestamp").alias("last_ts"),
-        F.sum("processing_time").alias("proc"),
-        F.sum("bytes_exchanged").alias("bytes"),
-    )
     intervals = sessions.select(
         key,
         F.unix_seconds("start_time").alias("start_s"),
@@ -156,15 +175,15 @@ def merge_tail(
         F.col("bytes_exchanged").alias("bytes"),
         F.lit(0).alias("_new"),
     ).unionByName(
-        points.select(
+        summarize.measured_fragments(hits, key, gap_seconds).select(
             key,
-            F.col("epoch_s").alias("start_s"),
-            F.col("epoch_s").alias("end_s"),
+            F.col("_lo").alias("start_s"),
+            F.col("_hi").alias("end_s"),
             "n_urls",
             "first_ts",
             "last_ts",
-            "proc",
-            "bytes",
+            F.col("proc_sum").alias("proc"),
+            F.col("bytes_sum").alias("bytes"),
             F.lit(1).alias("_new"),
         )
     )
@@ -184,24 +203,22 @@ def merge_tail(
         F.sum("proc").cast("double").alias("processing_time"),
         F.sum("bytes").cast("bigint").alias("bytes_exchanged"),
         F.max("_new").alias("_changed"),
-        _end_hour(F.min("end_s")).alias("_first_hour"),
+        F.collect_set(F.when(F.col("_new") == 0, _end_hour(F.col("end_s")))).alias("_stored_hours"),
     )
     return merged.withColumn(PARTITION_COLUMN, _end_hour(F.col("end_s"))).drop("_group")
 
 
 def touched_hours(merged: DataFrame) -> list[int]:
-    """Stored hours whose sessions a batch changes, from :func:`merge_tail`'s rows.
+    """Stored hours whose sessions a batch changes, from :func:`merge_hits`'s rows.
 
     A changed session is rewritten in the hour it now ends, and every hour in
-    which one of the stored sessions it absorbed ended loses that session,
-    so the hours from its ``_first_hour`` to its ``end_hour`` are rewritten.
+    which one of the stored sessions it absorbed ended loses that session.
     Every other hour keeps its folder.  The list is at most one entry per
-    hour of the tail, like the manifest.
+    hour, like the manifest.
     """
-    spans = merged.where(F.col("_changed") == 1).select(
-        F.explode(F.sequence("_first_hour", PARTITION_COLUMN)).alias("hour")
-    )
-    return sorted(r["hour"] for r in spans.distinct().collect())
+    changed = merged.where(F.col("_changed") == 1)
+    hours = changed.select(F.explode(F.array_union("_stored_hours", F.array(PARTITION_COLUMN))).alias("hour"))
+    return sorted(r["hour"] for r in hours.distinct().collect())
 
 
 def place_urls(
@@ -250,6 +267,30 @@ def session_urls(sessions: DataFrame, urls: DataFrame, key: str) -> DataFrame:
     return urls.join(starts, [key, "start_s"]).select(key, "session_id", "url")
 
 
+def url_counts(sessions: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """``(key, session_id, unique_urls)`` rows from numbered sessions and their stored URL counts."""
+    starts = sessions.select(key, "session_id", F.unix_seconds("start_time").alias("start_s"))
+    return counts.join(starts, [key, "start_s"]).select(key, "session_id", "unique_urls")
+
+
+def check_stream(spark: SparkSession, root: str) -> None:
+    """Tie the state under ``root`` to the running stream; fail if it was made by a stream with another checkpoint.
+
+    Batches that no stream numbers (``process`` called directly) are not checked.
+    """
+    running = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if running is None:
+        return
+    known = read_latest(spark, f"{root}/stream", STREAM_SCHEMA)
+    if known is None:
+        write_version(spark, spark.createDataFrame([(running,)], STREAM_SCHEMA), f"{root}/stream")
+    elif known.first()["stream"] != running:
+        raise RuntimeError(
+            f"the state in {root} was made by a stream whose checkpoint is gone or different; "
+            "restore that checkpoint, or start with a new state folder and read all input again"
+        )
+
+
 def _committed(spark: SparkSession, root: str, version: int) -> bool:
     found = latest_committed(spark, root)
     return found is not None and found[0] >= version
@@ -264,10 +305,10 @@ def _read_folders(spark: SparkSession, folders: list[str], schema: T.StructType)
 class SessionStream:
     """Keeps the session table of ``key`` (and optionally its URL lists) under ``root``.
 
-    ``root/sessions`` and ``root/urls`` hold one version per micro-batch, each
-    holding only the hours that batch rewrote; ``root/manifest`` holds, per
-    batch, the folder of every hour; ``root/checkpoint`` is the stream's own
-    progress.
+    ``root/sessions``, ``root/urls`` and ``root/url_counts`` hold one version per
+    micro-batch, each holding only the hours that batch rewrote;
+    ``root/manifest`` holds, per batch, the folder of every hour;
+    ``root/checkpoint`` is the stream's own progress and ``root/stream`` its identity.
     """
 
     def __init__(self, root: str, key: str = "ip", gap_seconds: int = DEFAULT_GAP_SECONDS, keep_urls: bool = False):
@@ -284,12 +325,16 @@ class SessionStream:
     def urls_root(self) -> str:
         return f"{self.root}/urls"
 
+    @property
+    def url_counts_root(self) -> str:
+        return f"{self.root}/url_counts"
+
     @property
     def manifest_root(self) -> str:
         return f"{self.root}/manifest"
 
-    def manifest(self, spark: SparkSession, before: int | None = None) -> list[tuple[int, str, str]]:
-        """``(end_hour, table, folder)`` of the last committed batch (below ``before`` if given).
+    def manifest(self, spark: SparkSession, before: int | None = None) -> list[StoredHour]:
+        """The stored hours as of the last committed batch (below ``before`` if given).
 
         One row per stored hour and table: metadata that grows with the hours
         the log spans, not with its rows.
@@ -297,15 +342,16 @@ class SessionStream:
         found = read_latest(spark, self.manifest_root, MANIFEST_SCHEMA, before)
         if found is None:
             return []
-        return [(r["end_hour"], r["table"], r["path"]) for r in found.collect()]
+        return [StoredHour(*r) for r in found.collect()]
 
-    def _commit(self, spark: SparkSession, entries: list[tuple[int, str, str]], batch_id: int) -> None:
+    def _commit(self, spark: SparkSession, entries: list[StoredHour], batch_id: int) -> None:
         table = spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1)
         write_version(spark, table, self.manifest_root, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; a batch already applied is skipped."""
         spark = batch.sparkSession
+        check_stream(spark, self.root)
         if _committed(spark, self.manifest_root, batch_id):
             return
         previous = self.manifest(spark, before=batch_id)
@@ -316,28 +362,36 @@ class SessionStream:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         try:
-            earliest = hits.agg(F.min("epoch_s")).first()[0]
-            if earliest is None:
+            hit_hours = [r["h"] for r in hits.select(_end_hour(F.col("epoch_s")).alias("h")).distinct().collect()]
+            if not hit_hours:
                 self._commit(spark, previous, batch_id)
                 return
-            cut = tail_start_hour(earliest, self.gap_seconds)
-            tail = [e for e in previous if e[0] >= cut]
-            stored = _read_folders(spark, [p for _, t, p in tail if t == "sessions"], session_schema(self.key))
-            merged = merge_tail(hits, stored, self.key, self.gap_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+            near = near_hits(previous, hit_hours, self.gap_seconds)
+            stored = _read_folders(spark, [e.path for e in near if e.table == "sessions"], session_schema(self.key))
+            merged = merge_hits(hits, stored, self.key, self.gap_seconds).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 touched = touched_hours(merged)
                 rewrite = set(touched)
                 rewritten = merged.where(F.col(PARTITION_COLUMN).isin(touched))
-                entries = [e for e in previous if e[0] not in rewrite]
+                entries = [e for e in previous if e.end_hour not in rewrite]
+                firsts = dict(rewritten.groupBy(PARTITION_COLUMN).agg(F.min("start_s")).collect())
+
+                def write(table: str, root: str, df: DataFrame) -> str:
+                    """Write the rows of the changed hours, split by hour, and enter their folders."""
+                    written = write_version(spark, df.hint("rebalance", PARTITION_COLUMN), root, batch_id, PARTITION_COLUMN)
+                    folders = partition_folders(spark, written, PARTITION_COLUMN)
+                    entries.extend(StoredHour(h, table, p, firsts[h]) for h, p in folders)
+                    return written
+
                 if self.keep_urls:
-                    url_folders = [p for h, t, p in tail if t == "urls" and h in rewrite]
+                    url_folders = [e.path for e in near if e.table == "urls" and e.end_hour in rewrite]
                     urls = _read_folders(spark, url_folders, url_schema(self.key))
                     new_urls = place_urls(hits, urls, rewritten, self.key, self.gap_seconds)
-                    written = write_version(spark, new_urls, self.urls_root, batch_id, PARTITION_COLUMN)
-                    entries += [(h, "urls", p) for h, p in partition_folders(spark, written, PARTITION_COLUMN)]
+                    written = spark.read.schema(new_urls.schema).parquet(write("urls", self.urls_root, new_urls))
+                    counts = written.groupBy(self.key, "start_s", PARTITION_COLUMN).agg(F.count("url").alias("unique_urls"))
+                    write("url_counts", self.url_counts_root, counts)
                 new_sessions = rewritten.select(*session_schema(self.key).fieldNames(), PARTITION_COLUMN)
-                written = write_version(spark, new_sessions, self.sessions_root, batch_id, PARTITION_COLUMN)
-                entries += [(h, "sessions", p) for h, p in partition_folders(spark, written, PARTITION_COLUMN)]
+                write("sessions", self.sessions_root, new_sessions)
             finally:
                 merged.unpersist()
             self._commit(spark, entries, batch_id)
@@ -351,7 +405,7 @@ class SessionStream:
         return writer.start()
 
     def _stored(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-        return _read_folders(spark, [p for _, t, p in self.manifest(spark) if t == table], schema)
+        return _read_folders(spark, [e.path for e in self.manifest(spark) if e.table == table], schema)
 
     def sessions(self, spark: SparkSession) -> DataFrame:
         """The current session table, numbered."""
@@ -363,6 +417,12 @@ class SessionStream:
         return session_urls(self.sessions(spark), urls, self.key)
 
 
+    def unique_url_counts(self, spark: SparkSession) -> DataFrame:
+        """The current number of distinct non-NULL URLs of each session."""
+        schema = f"{self.key} string, start_s long, unique_urls long"
+        return url_counts(self.sessions(spark), self._stored(spark, "url_counts", schema), self.key)
+
+
 class InvalidCountStream:
     """Running count of invalid records, kept by a streaming aggregation and written per batch."""
 
@@ -374,6 +434,7 @@ class InvalidCountStream:
         return f"{self.root}/counts"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        check_stream(batch.sparkSession, self.root)
         if _committed(batch.sparkSession, self.counts_root, batch_id):
             return
         write_version(batch.sparkSession, batch, self.counts_root, batch_id)

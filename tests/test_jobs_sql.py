@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pytest
 
-from sessionlens.jobs import hits, logs, profile, runs, sessions
+from sessionlens.jobs import hits, logs, profile, runs, sessions, traffic
 from tests.compare import assert_same
 
 CASES = [
@@ -48,6 +48,10 @@ CASES = [
     (sessions, "avg_duration_per_ip"),
     (sessions, "avg_duration_per_visitor"),
     (sessions, "session_count_by_threshold"),
+    (traffic, "active_sessions_by_minute"),
+    (traffic, "returning_visitors_by_day"),
+    (traffic, "page_entries_and_exits"),
+    (traffic, "page_transitions"),
     (runs, "daily_sessions_by_ip"),
     (runs, "open_session_continuation"),
     (runs, "incremental_sessions_by_ip"),

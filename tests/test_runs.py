@@ -7,8 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from sessionlens.jobs import logs, runs
 from sessionlens.jobs.hits import load_hits
-from sessionlens.plans import daily, incremental
+from sessionlens.operators import prepare
+from sessionlens.plans import daily, daily_reports, incremental
 from sessionlens.sources.tables import new_run_folder
 
 
@@ -60,7 +62,6 @@ def test_rerunning_one_day_replaces_only_that_day(spark, small_dir):
         now = sorted(os.listdir(os.path.join(path, f"day={d}")))
         assert (now == files_before[d]) == (d != days[1])
     assert daily.read_days(spark, path, schema).where(F.to_date("start_time") != F.col("day")).count() == 0
-    assert isinstance(days[0], dt.date)
 
 
 def test_a_rerun_day_without_hits_ends_empty(spark, tiny_dir):
@@ -84,3 +85,30 @@ def test_late_hits_leave_the_end_of_a_carried_session(spark):
     row = changed.first()
     assert (row["session_id"], row["total_requests"], row["end_time"], row["duration"]) == (4, 6, at(60), 1800)
     assert incremental.next_open_sessions(carried, changed).first()["last_time"] == at(60)
+
+
+def test_a_rerun_day_is_replaced_in_all_nine_reports(spark, tiny_dir):
+    hits = load_hits(spark, tiny_dir)
+    root = new_run_folder(spark, "test-days")
+    first = {(r["day"], r["report"]): r["row_count"] for r in daily_reports.write_report_days(hits, root).collect()}
+    days = sorted({day for day, _ in first})
+    assert len(first) == 9 * len(days) > 9
+    sessions = runs.daily_sessions_by_ip(spark, tiny_dir).groupBy("day").count().collect()
+    assert {r["day"]: r["count"] for r in sessions} == {d: first[d, "sessonizedLogs"] for d in days}
+
+    again = daily_reports.write_report_days(hits, root, days=[days[0]])
+    assert {(r["day"], r["report"]): r["row_count"] for r in again.collect()} == {k: v for k, v in first.items() if k[0] == days[0]}
+    assert not daily_reports.write_report_days(hits.where("false"), root, days=[days[0]]).collect()
+    left = spark.read.option("header", True).csv(f"{root}/avgSessionTimePerIp").groupBy("day").count().collect()
+    assert {r["day"]: r["count"] for r in left} == {d: first[d, "avgSessionTimePerIp"] for d in days[1:]}
+
+
+def test_log_text_to_reports_returns_sixteen_figures(spark, tiny_dir):
+    found = {r["figure"]: r["value"] for r in runs.log_text_to_reports(spark, tiny_dir).collect()}
+    assert len(found) == 16
+    raw = logs.log_scan(spark, tiny_dir)
+    hits = prepare.prepare_hits(raw)
+    assert found["lines_read"] == raw.count()
+    assert found["lines_quarantined"] == logs.corrupt_line_quarantine(spark, tiny_dir).count() > 0
+    assert found["distinct_ips"] == hits.select("ip").distinct().count()
+    assert found["distinct_visitors"] == found["topEngagedUsersByDurationById"] == hits.select("id").distinct().count()

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from sessionlens.operators import prepare, summarize
 from sessionlens.schema import ACCESS_LOG_SCHEMA
 from sessionlens.sources.tables import new_run_folder
@@ -62,6 +65,29 @@ def test_stream_equals_batch_after_a_restart(spark):
     hits = prepare.prepare_hits(spark.createDataFrame([r for d in DELIVERIES for r in d], ACCESS_LOG_SCHEMA))
     expected_urls = summarize.session_urls(hits, "ip")
     assert sorted(map(repr, state.urls(spark).collect())) == sorted(map(repr, expected_urls.collect()))
+    expected_counts = summarize.unique_url_counts(expected_urls, "ip")
+    assert sorted(map(repr, state.unique_url_counts(spark).collect())) == sorted(map(repr, expected_counts.collect()))
+
+
+def test_a_stream_with_a_new_checkpoint_is_refused(spark):
+    root = new_run_folder(spark, "test-stream")
+    source = f"{root}/incoming"
+    _deliver(spark, source, DELIVERIES[:1])
+    _run(spark, streaming.SessionStream(f"{root}/state"), source)
+    state = streaming.SessionStream(f"{root}/state")
+    stream = streaming.read_log_stream(spark, source)
+    other = stream.writeStream.foreachBatch(state.process).option("checkpointLocation", f"{root}/other-checkpoint")
+    with pytest.raises(StreamingQueryException, match="checkpoint is gone or different"):
+        other.trigger(availableNow=True).start().awaitTermination()
+
+
+def test_only_hours_near_the_new_hits_are_read():
+    stored = [streaming.StoredHour(h, "sessions", f"v=0/{h}", h * 3600 + 1000) for h in range(10)]
+    stored.append(streaming.StoredHour(20, "sessions", "v=0/20", 12 * 3600))  # made-up session of nine hours
+    assert [e.end_hour for e in streaming.near_hits(stored, [2])] == [1, 2]
+    assert [e.end_hour for e in streaming.near_hits(stored, [15])] == [20]
+    assert [e.end_hour for e in streaming.near_hits(stored, [0, 9])] == [0, 8, 9]
+    assert not streaming.near_hits(stored, [-2, 30])
 
 
 def test_replayed_batch_is_not_counted_twice(spark):
@@ -118,7 +144,7 @@ def test_a_batch_rewrites_only_the_hours_it_changes(spark):
     for batch_id, rows in enumerate(batches):
         state.process(spark.createDataFrame(rows, ACCESS_LOG_SCHEMA), batch_id)
         state.process(spark.createDataFrame(rows, ACCESS_LOG_SCHEMA), batch_id)  # a replay changes nothing
-        owners_after.append({(h - base_hour, t): _version_of(p) for h, t, p in state.manifest(spark)})
+        owners_after.append({(e.end_hour - base_hour, e.table): _version_of(e.path) for e in state.manifest(spark)})
 
     after_late = owners_after[2]
     assert [after_late[(h, "sessions")] for h in range(6)] == ["v=0", "v=0", "v=2", "v=0", "v=0", "v=1"]
