@@ -1,11 +1,13 @@
 """SentencePiece encoding and decoding of whole texts by a Viterbi search over a prefix tree of words.
 
-A text becomes marked words: each space turns into ``\\u2581``, one more stands
-at the start, and no piece crosses from another character to a following mark.
+A text becomes words that keep the spaces before them, and one more space stands
+at its start: no piece crosses from another character to a following space.
 The distinct words of a batch are sorted, which lays out their prefix tree
 depth-first; neighbouring words share a prefix, and the search state of every
 position inside it (best score, last piece, where that piece began) is kept
 from one word to the next.  Only what follows the shared prefix is computed.
+The pieces that end at a character come from an automaton over all pieces, one
+step a character.
 
 A model of independent pieces takes the path with the highest sum of scores.
 In a model of merged pairs, a score orders the merges, and the right path is
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -54,20 +57,18 @@ class PieceCoder:
         names = [made.id_to_piece(i) for i in range(size)]
         self.bytes = {int(names[i][3:5], 16): i for i in range(size) if made.is_byte(i)}
         special = (made.is_byte, made.is_control, made.is_unknown, made.is_unused)
-        self.ids = {names[i]: i for i in range(size) if not any(f(i) for f in special)}
+        self.ids = {names[i].replace(MARK, " "): i for i in range(size) if not any(f(i) for f in special)}
         self.scores = {name: made.get_score(i) for name, i in self.ids.items()}
         self.unknown_score = min(self.scores.values()) - 10
-        # Lengths of the pieces that end in the same three characters, longest first.
-        ends: dict[str, set[int]] = {}
-        for name in self.ids:
-            if len(name) > 2:
-                ends.setdefault(name[-3:], set()).add(len(name))
-        self.lengths = {end: (*sorted(sizes, reverse=True), 2, 1) for end, sizes in ends.items()}
+        self.beginnings = {name[:i] for name in self.ids for i in range(1, len(name) + 1)}
+        self.steps: dict[str, tuple[str, list[tuple[str, int, float]]]] = {}
         # Whole numbers are merge ranks; models of independent pieces have log probabilities.
         self.merged = all(float(x).is_integer() for x in self.scores.values())
         self.growth = lru_cache(maxsize=None)(self._growth)
         self.stay_apart = lru_cache(maxsize=200_000)(self._stay_apart)
-        self.text = [names[i].replace(MARK, " ").encode() if names[i] in self.ids else b"" for i in range(size)]
+        self.text = [b""] * size
+        for name, i in self.ids.items():
+            self.text[i] = name.encode()
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
         self.literal_mark = np.array([self.bytes[b] for b in MARK.encode()], dtype=np.int32).tobytes()
@@ -109,46 +110,64 @@ class PieceCoder:
             else:
                 j += 1
 
+    def _step(self, read: str) -> tuple[str, list[tuple[str, int, float]]]:
+        """The longest end of ``read`` that begins a piece, and all pieces at its end, longest first."""
+        state = read
+        while state and state not in self.beginnings:
+            state = state[1:]
+        ends = [state[i:] for i in range(len(state))]
+        found = self.steps[read] = state, [(x, len(x), self.scores[x]) for x in ends if x in self.scores]
+        return found
+
     def _search(self, found: set[str]) -> None:
         """Encode words into ``known``, walking their prefix tree depth-first."""
         before = ""
-        # path[i]: best score of the first i characters, the last piece ("" for a character without one), its start.
-        path: list[tuple[float, str, int]] = [(0.0, "", 0)]
+        # path[i]: best score of the first i characters, the last piece ("" for a character without one), its start,
+        # and the automaton's state.
+        path: list[tuple[float, str, int, str]] = [(0.0, "", 0, "")]
+        steps, stay_apart, merged = self.steps, self.stay_apart, self.merged
         for word in sorted(found):
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             del path[shared + 1 :]
+            score, _, _, state = path[shared]
             for end in range(shared + 1, len(word) + 1):
-                best = (path[end - 1][0] + self.unknown_score, "", end - 1)
-                for size in self.lengths.get(word[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
-                    start = end - size
-                    piece = word[start:end]
-                    score = self.scores.get(piece)
-                    if score is None or start < 0:
-                        continue
-                    total, last, _ = path[start]
-                    if self.merged:
-                        if self.stay_apart(last, piece):
-                            best = (total + score, piece, start)
+                read = state + word[end - 1]
+                state, ends = steps.get(read) or self._step(read)
+                best = (score + self.unknown_score, "", end - 1, state)
+                for piece, size, worth in ends:
+                    total, last, _, _ = path[end - size]
+                    if merged:
+                        if stay_apart(last, piece):
+                            best = (total + worth, piece, end - size, state)
                             break
-                    elif total + score > best[0]:
-                        best = (total + score, piece, start)
+                    elif total + worth > best[0]:
+                        best = (total + worth, piece, end - size, state)
                 path.append(best)
+                score = best[0]
             ids: list[int] = []
             end = len(word)
             while end:
-                _, piece, start = path[end]
-                ids += [self.ids[piece]] if piece else [self.bytes[b] for b in reversed(word[start:end].encode())]
+                _, piece, start, _ = path[end]
+                if piece:
+                    ids.append(self.ids[piece])
+                else:
+                    ids += [self.bytes[b] for b in reversed(word[start:end].encode())]
                 end = start
-            self.known[word] = np.array(ids[::-1], dtype=np.int32).tobytes()
+            self.known[word] = array("i", reversed(ids)).tobytes()
             before = word
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
         split = [_words(text) for text in texts]
-        new = {word for words in split for word in words}.difference(self.known)
+        held = set().union(*split)
+        new = held.difference(self.known)
         if len(self.known) + len(new) > KEPT_WORDS:
-            self.known = {LITERAL_MARK: self.literal_mark}
-            new = {word for words in split for word in words if word}
+            self.known, self.steps = {LITERAL_MARK: self.literal_mark}, {}
+            new = held.difference(self.known)
         self._search(new)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
 
@@ -157,20 +176,20 @@ class PieceCoder:
         return b"".join(map(self.text.__getitem__, pieces.tolist()))[1:].decode()
 
 
-# A word: marks and what follows them.  A line break has no piece of its own and stands alone.
-_WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+# A word: spaces and what follows them.  A line break has no piece of its own and stands alone.
+_WORD = re.compile(" *[^ \n]+| +|\n")
 
 
 def _words(text: str) -> list[str]:
-    """Marked words of a text; a literal mark stays apart, as a word that no piece matches."""
+    """Words of a text with the spaces before them; a literal mark stays apart, as a word that no piece matches."""
     if not text:
         return []
     if MARK not in text:
-        return _WORD.findall(MARK + text.replace(" ", MARK))
+        return _WORD.findall(" " + text)
     first, *rest = text.split(MARK)
-    out = _WORD.findall(MARK + first.replace(" ", MARK))
+    out = _WORD.findall(" " + first)
     for part in rest:
-        out += [LITERAL_MARK, *_WORD.findall(part.replace(" ", MARK))]
+        out += [LITERAL_MARK, *_WORD.findall(part)]
     return out
 
 
