@@ -43,7 +43,7 @@ MARK = "\u2581"
 LITERAL_MARK = ""
 
 # Encoded words that a task keeps between batches before it starts anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 ENCODED_SCHEMA = "doc_id long, pieces array<int>"
 
@@ -61,7 +61,8 @@ class PieceCoder:
         self.scores = {name: made.get_score(i) for name, i in self.ids.items()}
         self.unknown_score = min(self.scores.values()) - 10
         self.beginnings = {name[:i] for name in self.ids for i in range(1, len(name) + 1)}
-        self.steps: dict[str, tuple[str, list[tuple[str, int, float]]]] = {}
+        self.states: dict[str, tuple[str, list[tuple[str, int, float]]]] = {}
+        self.steps = dict(self.states)
         # Whole numbers are merge ranks; models of independent pieces have log probabilities.
         self.merged = all(float(x).is_integer() for x in self.scores.values())
         self.growth = lru_cache(maxsize=None)(self._growth)
@@ -115,9 +116,11 @@ class PieceCoder:
         state = read
         while state and state not in self.beginnings:
             state = state[1:]
-        ends = [state[i:] for i in range(len(state))]
-        found = self.steps[read] = state, [(x, len(x), self.scores[x]) for x in ends if x in self.scores]
-        return found
+        if state not in self.states:
+            ends = [state[i:] for i in range(len(state))]
+            self.states[state] = state, [(x, len(x), self.scores[x]) for x in ends if x in self.scores]
+        self.steps[read] = self.states[state]
+        return self.steps[read]
 
     def _search(self, found: set[str]) -> None:
         """Encode words into ``known``, walking their prefix tree depth-first."""
