@@ -1,11 +1,12 @@
-"""Fingerprints of texts by consistent weighted sampling.
+"""Fingerprints of texts by weighted minimum hashing.
 
 A text's terms are its pairs of neighbouring words, weighted by how often they
-occur.  Each term belongs to one of `SAMPLES` slots.  Two gamma variables and a
-shift, which depend on the term alone, turn its weight into a value, and a slot
-keeps the smallest value of its terms.  Two texts then agree in a slot with a
-probability equal to the generalised Jaccard similarity of the slot's weighted
-terms: the sum of the smaller weights over the sum of the larger ones.
+occur.  The occurrences of a term are numbered from 1, and each pair of term
+and number is hashed to one of `SAMPLES` slots and a value there; a slot keeps
+its smallest value.  A term that occurs often so fills many slots, and every
+slot holds a like share of the text's weight.  Two texts then agree in a slot
+with a probability equal to their generalised Jaccard similarity: the sum of
+the smaller weights over the sum of the larger ones.
 
 All of it is built-in expressions on the text's own row.
 
@@ -46,7 +47,7 @@ def term_counts(text: Column) -> Column:
     """Distinct terms of a text as an array of ``(term, times)``; ``term`` is a hash of two neighbouring words."""
     words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     pairs = lambda hashes: F.transform(hashes, lambda x, i: F.xxhash64(x, F.get(hashes, i + 1)))
-    terms = F.array_sort(_let(F.transform(words, lambda w: F.xxhash64(w)), pairs))
+    terms = F.sort_array(_let(F.transform(words, lambda w: F.xxhash64(w)), pairs))
 
     def counted(ordered: Column) -> Column:
         last = F.transform(ordered, lambda x, i: F.when(~x.eqNullSafe(F.get(ordered, i + 1)), i + 1))
@@ -58,16 +59,9 @@ def term_counts(text: Column) -> Column:
     return _let(terms, counted)
 
 
-def _sample(t: Column) -> Column:
-    """Slot and value of a term ``(term, times)``; equal only for equal terms with weights in the same step."""
-    chance = lambda k: (F.xxhash64(t["term"], F.lit(k)).bitwiseAND((1 << 48) - 1) + 0.5) / float(1 << 48)
-    step = -F.log(chance(1) * chance(2))
-    scale = F.log(-F.log(chance(3) * chance(4)))
-    shift = chance(5)
-    value = scale - step * (F.floor(F.log(t["times"].cast("double")) / step + shift) - shift + 1)
-    slot = F.shiftleft(F.pmod(t["term"], F.lit(SAMPLES)), VALUE_BITS)
-    # Values lie between -1000 and 1000 for every weight; the shifted and widened ones keep their order.
-    return slot + ((value + 1024) * float(1 << (VALUE_BITS - 12))).cast("bigint")
+def _parts(t: Column) -> Column:
+    """Slot and value of each occurrence of a term ``(term, times)``; equal only for equal terms and numbers."""
+    return F.transform(F.sequence(F.lit(1), t["times"]), lambda k: F.xxhash64(t["term"], k).bitwiseAND(SAMPLES * (1 << VALUE_BITS) - 1))
 
 
 def samples(text: Column) -> Column:
@@ -75,7 +69,7 @@ def samples(text: Column) -> Column:
     slot = lambda x: F.shiftright(x, VALUE_BITS)
     code = lambda x: F.shiftleft(slot(x), CODE_BITS) + F.xxhash64(x).bitwiseAND((1 << CODE_BITS) - 1)
     smallest = lambda found: F.filter(found, lambda x, i: ~slot(x).eqNullSafe(slot(F.get(found, i - 1))))
-    return F.transform(_let(F.array_sort(F.transform(term_counts(text), _sample)), smallest), lambda x: code(x).cast("int"))
+    return F.transform(_let(F.sort_array(F.flatten(F.transform(term_counts(text), _parts))), smallest), lambda x: code(x).cast("int"))
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -52,6 +52,19 @@ def test_rows_without_or_with_repeated_ids(spark):
     assert sorted(str(r["doc_id"]) for r in fingerprints(docs).collect()) == ["3", "3", "None", "None"]
 
 
+def test_a_phrase_that_repeats_often_counts_by_its_weight(spark):
+    # Made-up texts: words shared or own, with and without a phrase told thousands of times.
+    shared, one, two = (" ".join(f"{kind}{i}" for i in range(300)) for kind in ("s", "a", "b"))
+    phrase = "buy it now " * 5000
+    pairs = [(phrase + shared, shared), (phrase + one, phrase + two), (phrase + one, "buy it now " * 2500 + one)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(t for pair in pairs for t in pair)], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in fingerprints(docs).collect()}
+    for i, (a, b) in enumerate(pairs):
+        # Four standard errors of 128 samples.
+        true = _likeness(a, b)
+        assert rows[2 * i]["near_next"] == pytest.approx(true, abs=4 * (true * (1 - true) / 128) ** 0.5)
+
+
 def test_likeness_follows_weighted_similarity(spark, small_dir):
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).collect()}
     rows = {r["doc_id"]: r for r in document_fingerprints(spark, small_dir).collect()}
