@@ -4,7 +4,10 @@ A text is cut at line breaks and, inside a line, after sentence ends, so that a
 passage repeated in the middle of another paragraph is found as well.  Units
 are compared by a 128-bit digest of their words, with A-Z lower-cased and
 white space evened out.  Units of fewer than `MIN_WORDS` words are too common
-to tell anything and always stay.
+to tell anything alone.  They are compared in runs: each unit together with
+those after it, and with those before it, until the run has enough words.  A
+short unit goes where any such run around it occurs again, so lists and verse
+are found like prose.
 
 Only digests travel: each is grouped over all documents to find its first
 occurrence, by document id and then by place, and only digests that occur
@@ -29,41 +32,87 @@ MIN_WORDS = 6
 # A unit ends with a line, or after white space that follows a sentence end.
 _UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+(?![ \t])[^\n.!?]*)*[.!?]*[ \t]*\n?")
 
-UNITS_SCHEMA = "doc_id long, digest binary, start long, end long"
+RUNS_SCHEMA = "row long, doc_id long, digest binary, start long, end long, starts array<long>, ends array<long>"
 
 
-def units(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[bytes, int, int]]:
-    """``(digest, start, end)`` of each unit of at least ``min_words`` words; offsets count characters."""
+def units(text: str) -> Iterator[tuple[list[bytes], int, int]]:
+    """``(words, start, end)`` of each unit with words; offsets count characters."""
     for found in _UNIT.finditer(text):
-        words = found[0].encode().lower().split()
-        if len(words) >= min_words:
-            yield xxhash.xxh3_128_digest(b" ".join(words)), found.start(), found.end()
+        if words := found[0].encode().lower().split():
+            yield words, found.start(), found.end()
 
 
-def _units(docs: DataFrame, min_words: int) -> DataFrame:
+def runs(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[bytes, int, int, list[int], list[int]]]:
+    """``(digest, start, end, starts, ends)`` of each shortest run of units with at least ``min_words`` words.
+
+    A run can lose no unit at its start, or none at its end, without falling
+    below ``min_words``.  ``starts`` and ``ends`` are those of its short units,
+    or of the long unit that is a run alone.
+    """
+    sizes, digests, starts, ends = [], [], [], []
+    for words, start, end in units(text):
+        sizes.append(len(words))
+        digests.append(xxhash.xxh3_128_digest(b" ".join(words)))
+        starts.append(start)
+        ends.append(end)
+
+    def told(i: int, j: int) -> tuple[bytes, int, int, list[int], list[int]]:
+        if j - i == 1:
+            return digests[i], starts[i], ends[i], starts[i:j], ends[i:j]
+        # Only the first or the last unit of a longer run can be a long one.
+        a, b = i + (sizes[i] >= min_words), j - (sizes[j - 1] >= min_words)
+        return xxhash.xxh3_128_digest(b"".join(digests[i:j])), starts[i], ends[j - 1], starts[a:b], ends[a:b]
+
+    first = total = 0
+    for j, size in enumerate(sizes, 1):
+        before = total
+        total += size
+        if total < min_words:
+            continue
+        # Longer runs that end here count if they need their last unit; the shortest one always does.
+        while total - sizes[first] >= min_words:
+            if before < min_words:
+                yield told(first, j)
+            total -= sizes[first]
+            before -= sizes[first]
+            first += 1
+        yield told(first, j)
+
+
+def _runs(docs: DataFrame, min_words: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id"), batch.column("text")):
-                digest, start, end = zip(*found) if (found := list(units(text.as_py(), min_words))) else ((), (), ())
-                columns = [pa.repeat(doc, len(digest)), pa.array(digest, pa.binary()), pa.array(start, pa.int64()), pa.array(end, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "start", "end"])
+            for row, doc, text in zip(batch.column("row"), batch.column("doc_id"), batch.column("text")):
+                digest, start, end, starts, ends = zip(*found) if (found := list(runs(text.as_py(), min_words))) else ((),) * 5
+                columns = [pa.repeat(row, len(digest)), pa.repeat(doc, len(digest)), pa.array(digest, pa.binary())]
+                columns += [pa.array(start, pa.int64()), pa.array(end, pa.int64())]
+                columns += [pa.array(starts, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "digest", "start", "end", "starts", "ends"])
 
-    return text_rows(docs).mapInArrow(cut, UNITS_SCHEMA)
+    return text_rows(docs).withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, RUNS_SCHEMA)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every occurrence of a unit after its first: ``doc_id, start, end, first_doc_id, first_start``.
+    """Every unit told before, alone or in a run: ``doc_id, start, end, first_doc_id, first_start``.
 
     The first occurrence is the one with the smallest document id, then the
-    smallest start; it stays and has no row.  Offsets are those of the original
+    smallest start; it stays and has no row.  A run that overlaps its own first
+    occurrence is no repetition of it.  A unit in several repeated runs has one
+    row, with its earliest first occurrence.  Offsets are those of the original
     text, in characters, the end excluded.  Texts that are NULL, empty or all
     their own have no row; rows without an id rank last.
     """
-    places = stored(_units(docs, min_words), "units")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start")
-    firsts = places.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("times")).where("times > 1")
-    again = places.join(firsts.select("digest", "first"), "digest").where(rank > F.col("first"))
-    return again.select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+    places = stored(_runs(docs, min_words), "runs")
+    unnamed = F.col("doc_id").isNull().alias("unnamed")
+    first = F.min(F.struct(unnamed, "doc_id", "start", "row", "end", "starts")).alias("first")
+    firsts = places.groupBy("digest").agg(first, F.count("*").alias("times")).where("times > 1")
+    later = F.struct(unnamed, "doc_id", "start") > F.struct("first.unnamed", "first.doc_id", "first.start")
+    apart = (F.col("row") != F.col("first.row")) | (F.col("start") >= F.col("first.end"))
+    again = places.join(firsts.select("digest", "first"), "digest").where(later & apart)
+    pairs = F.arrays_zip("starts", "ends", F.col("first.starts").alias("told"))
+    cut = again.select("row", "doc_id", F.col("first.unnamed").alias("unnamed"), F.col("first.doc_id").alias("first_doc_id"), F.inline(pairs).alias("start", "end", "first_start"))
+    found = cut.groupBy("row", "doc_id", "start", "end").agg(F.min(F.struct("unnamed", "first_doc_id", "first_start")).alias("first"))
+    return found.select("doc_id", "start", "end", "first.first_doc_id", "first.first_start")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
