@@ -17,8 +17,9 @@ size of document.
    across components are compared by sketch, in blocks of bounded size that
    stay inside a task; again only promising pairs leave it and are checked.
 
-No step forms all pairs of a group of copies, and no candidate is dropped but
-by its estimate, which lies three standard errors below the limit.
+No step forms all pairs of a group of copies.  A candidate is dropped only if
+the sizes of its sets rule the limit out, or if both sets are large and its
+estimate lies more than six standard errors below the limit.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ BAND = 6
 BANDS = REGISTERS // BAND
 BLOCK_ROWS = 1024
 
+# Pairs with a set of at most so many shingles are never judged by their sketches, which borrow many registers.
+SMALL_SET = 400
+
 # For each register, the order in which it looks for a filled one if it is empty.
 _ORDER = np.argsort(np.random.default_rng(20).random((REGISTERS, REGISTERS)), axis=1).argsort(axis=1).astype(np.uint16)
 _REST_BITS = 56
@@ -68,9 +72,12 @@ def estimate(equal: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
-def _lowest_estimate(percent: int) -> float:
+def _may_reach(equal: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """Whether pairs with this share of equal registers and these set sizes need the exact check."""
     limit = percent / 100
-    return limit - 3 * (limit * (1 - limit) / REGISTERS) ** 0.5
+    lowest = limit - 6 * (limit * (1 - limit) / REGISTERS) ** 0.5
+    smaller, larger = np.minimum(n, m), np.maximum(n, m)
+    return (100 * smaller >= percent * larger) & ((smaller <= SMALL_SET) | (estimate(equal, n, m) >= lowest))
 
 
 def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -110,15 +117,14 @@ def _both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
 
 
 def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sketches reach the lowest estimate."""
-    lowest = _lowest_estimate(percent)
+    """Pairs that sizes and sketches don't rule out."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [batch.column(x).to_pylist() for x in ("left", "right")]
             codes = [np.frombuffer(b"".join(x["registers"] for x in side), np.uint16).reshape(-1, REGISTERS) for side in sides]
             n, m = (np.array([x["n_shingles"] for x in side], dtype=float) for side in sides)
-            near = estimate((codes[0] == codes[1]).mean(axis=1), n, m) >= lowest if batch.num_rows else np.empty(0, bool)
+            near = _may_reach((codes[0] == codes[1]).mean(axis=1), n, m, percent) if batch.num_rows else np.empty(0, bool)
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     sides = nodes.select("node", F.struct("n_shingles", "registers").alias("sketch"))
@@ -148,7 +154,6 @@ def _across_components(members: DataFrame, percent: int) -> DataFrame:
     one task, so no task needs more than two blocks in memory.  A pair that
     shares several bands is left to the first of them.
     """
-    lowest = _lowest_estimate(percent)
     ratio = percent / 100
     blocks = members.groupBy("band_key").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -171,7 +176,7 @@ def _across_components(members: DataFrame, percent: int) -> DataFrame:
                 continue
             equal = codes[at] == codes[i]
             first = equal[:, : BANDS * BAND].reshape(-1, BANDS, BAND).all(axis=2).argmax(axis=1)
-            near = at[(first == band) & (estimate(equal.mean(axis=1), size[i], size[at].astype(float)) >= lowest)]
+            near = at[(first == band) & _may_reach(equal.mean(axis=1), float(size[i]), size[at].astype(float), percent)]
             a += [node[i]] * len(near)
             b += node[near].tolist()
         return a, b

@@ -74,6 +74,15 @@ def test_many_copies_that_differ_from_each_other(spark, monkeypatch):
     assert _got(near_duplicates(docs, 4)) == brute_force(rows, 4)
 
 
+def test_short_texts_just_at_the_limit_are_linked(spark):
+    rows = []
+    for i in range(3000):  # made-up pairs that share four of five words
+        shared = " ".join(f"w{i}-{k}" for k in range(4))
+        rows += [(2 * i, shared), (2 * i + 1, f"{shared} own{i}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [i for i, (_, component) in _got(near_duplicates(docs, 1)).items() if component != i - i % 2] == []
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(2)
     for n in (10, 300, 20000):
