@@ -3,13 +3,14 @@
 Counting words over many sources shuffles each word once for every source and
 task.  Here only a 64-bit digest of the word travels:
 
-1. Every task counts the terms of its documents by language, source and term,
-   and stores one row for each, with the digest and the text.
-2. Document counts are summed by digest, which leaves those of enough
-   documents.  Reading them needs no texts.
+1. Every task counts its documents' terms by language and source, as digests
+   alone, and lists the terms of each language once, with the documents that
+   hold them.  Both are stored.
+2. The documents are summed by digest, which leaves the digests that enough of
+   them hold, and these their counts.  Neither step reads a text.
 3. For the digests left, the smallest and the greatest text are found.  Where
-   they differ, several terms share a digest: their rows are told apart by
-   text and counted anew.
+   they differ, several terms share a digest: these terms alone are counted
+   anew, by text.
 4. Sources are compared by digest.  Texts are joined back to the terms that are
    put out.
 
@@ -21,7 +22,7 @@ term has ``1 + floor(10**9 * (n + 5) / (total + 5 * terms))``.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,9 @@ from sessionlens.sources.tables import read_table
 MIN_DOCS = 30
 TOP_TERMS = 50
 
-# Counted terms that a task holds before it puts them out.
+# Terms with texts, and counted digests, that a task holds before it puts them out.
 HELD_TERMS = 300_000
+HELD_COUNTS = 3_000_000
 
 # Sources and rows that a task compares at once.
 BLOCK_SOURCES = 128
@@ -46,60 +48,117 @@ BLOCK_ROWS = 20_000
 # A-Z become a-z; ASCII characters that aren't letters become spaces.
 _LETTERS = bytes(c if c >= 0x80 or chr(c).islower() else ord(chr(c).lower()) if chr(c).isupper() else 0x20 for c in range(256))
 
-TERMS_SCHEMA = "lang string, source string, digest long, term string, n long, docs long"
+TERMS_SCHEMA = "lang string, source string, digest long, term string, n long"
 PAIRS_SCHEMA = "lang string, source string, item string, apart long, seen long, rest long, terms long"
 
 
+def _digests(terms: Iterable[bytes], digest_bits: int) -> np.ndarray:
+    return (np.fromiter(map(xxhash.xxh3_64_intdigest, terms), dtype=np.uint64) >> np.uint64(64 - digest_bits)).view(np.int64)
+
+
+def _rows(lang: str, source: str | None, digests: np.ndarray, terms: Iterable[bytes] | None, n: np.ndarray) -> pa.RecordBatch:
+    size = len(digests)
+    texts = pa.nulls(size, pa.string()) if terms is None else pa.array(terms, pa.binary(), size=size).cast(pa.string())
+    columns = [pa.repeat(lang, size), pa.nulls(size, pa.string()) if source is None else pa.repeat(source, size), pa.array(digests), texts, pa.array(n)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "source", "digest", "term", "n"])
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple[str, str, list[bytes]]]]:
+    """Language, source and terms of each text, for a few MB of texts at a time."""
+    for batch in batches:
+        for part in words.slices(batch, "text"):
+            langs, sources, texts = (part.column(x).to_pylist() for x in ("lang", "source", "text"))
+            yield ((lang, source, text.translate(_LETTERS).split()) for lang, source, text in zip(langs, sources, texts))
+
+
 def _count_terms(docs: DataFrame, digest_bits: int) -> DataFrame:
-    """``lang, source, digest, term, n, docs``: occurrences and documents of each term, added up within a task."""
+    """Two kinds of rows ``lang, source, digest, term, n``, added up within a task.
+
+    Without a text, ``n`` counts the digest's occurrences in a source; without a
+    source, it counts the language's documents that hold the term.
+    """
 
-    def rows(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-        for (lang, source), (n, in_docs) in counts.items():
-            terms = list(n)
-            digests = np.fromiter(map(xxhash.xxh3_64_intdigest, terms), dtype=np.uint64, count=len(terms)) >> np.uint64(64 - digest_bits)
-            columns = [pa.array([lang]).take(pa.array(np.zeros(len(terms), np.int32))), pa.array([source]).take(pa.array(np.zeros(len(terms), np.int32)))]
-            columns += [pa.array(digests.view(np.int64)), pa.array(terms, pa.binary()).cast(pa.string())]
-            columns += [pa.array(n.values(), pa.int64(), size=len(terms)), pa.array(map(in_docs.__getitem__, terms), pa.int64(), size=len(terms))]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "digest", "term", "n", "docs"])
+    def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        digests, row = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
+        return digests, np.bincount(row, np.concatenate([n for _, n in parts])).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-        for batch in batches:
-            for part in words.slices(batch, "text"):
-                for lang, source, text in zip(*(part.column(x).to_pylist() for x in ("lang", "source", "text"))):
-                    if terms := text.translate(_LETTERS).split():
-                        n, in_docs = counts.setdefault((lang, source), (Counter(), Counter()))
-                        n.update(terms)
-                        in_docs.update(set(terms))
-                if sum(len(n) for n, _ in counts.values()) > HELD_TERMS:
-                    yield from rows(counts)
-                    counts = {}
-        yield from rows(counts)
-
-    return docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(count, TERMS_SCHEMA)
-
-
-def _kept_terms(terms: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
+        counts: dict[tuple[str, str], list[tuple[np.ndarray, np.ndarray]]] = {}
+        in_docs: dict[str, Counter] = {}
+        held = 0
+
+        def put_out(texts: bool, numbers: bool) -> Iterator[pa.RecordBatch]:
+            for lang, n in in_docs.items() if texts else ():
+                yield _rows(lang, None, _digests(n, digest_bits), n, np.fromiter(n.values(), np.int64))
+            for (lang, source), parts in counts.items() if numbers else ():
+                digests, n = added(parts)
+                yield _rows(lang, source, digests, None, n)
+
+        for texts in _texts(batches):
+            found: dict[tuple[str, str], Counter] = {}
+            for lang, source, terms in texts:
+                if terms:
+                    found.setdefault((lang, source), Counter()).update(terms)
+                    in_docs.setdefault(lang, Counter()).update(set(terms))
+            for group, n in found.items():
+                counts.setdefault(group, []).append((_digests(n, digest_bits), np.fromiter(n.values(), np.int64)))
+                held += len(n)
+            if sum(map(len, in_docs.values())) > HELD_TERMS:
+                yield from put_out(True, False)
+                in_docs.clear()
+            if held > HELD_COUNTS:
+                counts = {group: [added(parts)] for group, parts in counts.items()}
+                held = sum(len(parts[0][0]) for parts in counts.values())
+            if held > HELD_COUNTS // 2 and all(len(parts) == 1 for parts in counts.values()):
+                yield from put_out(False, True)
+                counts, held = {}, 0
+        yield from put_out(True, True)
+
+    return docs.mapInArrow(count, TERMS_SCHEMA)
+
+
+def _count_texts(docs: DataFrame, digest_bits: int) -> DataFrame:
+    """``lang, source, digest, term, n``: occurrences in a source, with texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _texts(batches):
+            found: dict[tuple[str, str], Counter] = {}
+            for lang, source, terms in texts:
+                found.setdefault((lang, source), Counter()).update(terms)
+            for (lang, source), n in found.items():
+                yield _rows(lang, source, _digests(n, digest_bits), n, np.fromiter(n.values(), np.int64))
+
+    return docs.mapInArrow(count, TERMS_SCHEMA)
+
+
+def _kept_terms(docs: DataFrame, min_docs: int, digest_bits: int) -> tuple[DataFrame, DataFrame]:
     """Terms in enough documents of their language, as ``lang, key, term``, and their counts as ``lang, source, key, n``.
 
     ``key`` is the digest and, for terms that share one, the term's rank among them.
     """
-    by_digest = terms.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    kept = stored(by_digest.select("lang", "digest"), "kept-digests")
-    left = stored(terms.join(kept, ["lang", "digest"], "left_semi"), "kept-rows")
-    texts = stored(left.groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "kept-terms")
+    terms = stored(_count_terms(docs, digest_bits), "terms")
+    listed = terms.where("source IS NULL").select("lang", "digest", "term", "n")
+    enough = listed.groupBy("lang", "digest").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
+    kept = stored(enough.select("lang", "digest"), "kept-digests")
+    known = listed.join(kept.hint("shuffle_hash"), ["lang", "digest"], "left_semi")
+    texts = stored(known.groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "kept-terms")
+
+    names = texts.where("term = last").select("lang", F.struct("digest", F.lit(0).alias("twin")).alias("key"), "term")
+    single = texts.where("term = last").select("lang", "digest").hint("shuffle_hash")
+    # Joining and adding up share one shuffle, by language and digest.
+    counts = terms.where("source IS NOT NULL").select("lang", "source", "digest", "n").join(single, ["lang", "digest"], "left_semi")
+    counts = counts.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"))
+    counts = stored(counts.select("lang", "source", F.struct("digest", F.lit(0).alias("twin")).alias("key"), "n"), "term-counts")
 
-    single = texts.where("term = last").select("lang", "digest", F.lit(0).alias("twin"), "term")
     shared = texts.where("term < last").select("lang", "digest")
-    exact = left.join(shared, ["lang", "digest"], "left_semi").groupBy("lang", "digest", "term").agg(F.sum("docs").alias("docs"))
-    rank = F.row_number().over(Window.partitionBy("lang", "digest").orderBy("term"))
-    several = stored(exact.where(F.col("docs") >= min_docs).select("lang", "digest", rank.alias("twin"), "term"), "split-terms")
-
-    key = F.struct("digest", "twin").alias("key")
-    plain = left.join(single.select("lang", "digest", "twin"), ["lang", "digest"])
-    split = left.join(several, ["lang", "digest", "term"])
-    counted = plain.select("lang", "source", key, "n").union(split.select("lang", "source", key, "n"))
-    return single.union(several).select("lang", key, "term"), counted.groupBy("lang", "source", "key").agg(F.sum("n").alias("n"))
+    if not shared.limit(1).count():
+        return names, counts
+    exact = listed.join(shared, ["lang", "digest"], "left_semi").groupBy("lang", "digest", "term").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang", "digest").orderBy("term")).alias("twin")
+    several = exact.where(F.col("n") >= min_docs).select("lang", "term", F.struct("digest", rank).alias("key"))
+    several = stored(several.select("lang", "key", "term"), "split-terms")
+    anew = _count_texts(docs, digest_bits).join(several, ["lang", "term"]).groupBy("lang", "source", "key").agg(F.sum("n").alias("n"))
+    return names.union(several), stored(counts.union(anew), "term-counts")
 
 
 def _parts(n: F.Column, total: F.Column, terms: F.Column) -> F.Column:
@@ -179,10 +238,9 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     Ties are ordered by ``item``.  Sources without any term take part in pairs;
     a source alone in its language has none.  An empty table gives no row.
     """
-    docs = docs.select(*[F.coalesce(F.col(x), F.lit("")).alias(x) for x in ("lang", "source", "text")])
-    terms = stored(_count_terms(docs, digest_bits), "terms")
-    texts, counts = _kept_terms(terms, min_docs)
-    counts = stored(counts, "term-counts")
+    lang, source, text = (F.coalesce(F.col(x), F.lit("")) for x in ("lang", "source", "text"))
+    docs = docs.select(lang.alias("lang"), source.alias("source"), text.cast("binary").alias("text"))
+    texts, counts = _kept_terms(docs, min_docs, digest_bits)
 
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("held"))
     of_lang = texts.groupBy("lang").agg(F.count("*").alias("terms"))

@@ -26,7 +26,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -39,11 +38,12 @@ from sessionlens.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 
-# Bytes of encoded words that a Python worker keeps before it starts anew.
-KEPT_BYTES = 128 << 20
+# Bytes of text that a task encodes at once, and of encoded parts of words that a Python worker keeps before it starts anew.
+SLICE_BYTES = 1 << 20
+KEPT_BYTES = 96 << 20
 
 # Part of a word: letters (or any bytes beyond ASCII) with the other characters before them.  No token crosses its end.
-_PART = re.compile(rb"[^A-Za-z\x80-\xff]*[A-Za-z\x80-\xff]+|[^A-Za-z\x80-\xff]+")
+_PART = re.compile(rb"[^A-Za-z\x80-\xff\s]*[A-Za-z\x80-\xff]+|[^A-Za-z\x80-\xff\s]+")
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -55,30 +55,30 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         added = [re.escape(x.content.encode()) for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.uncut = re.compile(b"|".join(added) or b"(?!)")
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.size = 0
 
-    def _learn(self, words: set[bytes]) -> None:
-        split = {word: [word] if self.uncut.search(word) else _PART.findall(word) for word in words}
-        new = list({part for parts in split.values() for part in parts}.difference(self.parts))
-        found = self.tokenizer.encode([x.decode() for x in new], is_pretokenized=True, add_special_tokens=False)
-        ends = 4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(new) + 1))
+    def _split(self, text: bytes) -> list[bytes]:
+        """Parts of a text's words; words with special tokens stay whole."""
+        if not self.uncut.search(text):
+            return _PART.findall(text)
+        return [part for word in text.split() for part in ([word] if self.uncut.search(word) else _PART.findall(word))]
+
+    def _learn(self, parts: list[bytes]) -> None:
+        found = self.tokenizer.encode([x.decode() for x in parts], is_pretokenized=True, add_special_tokens=False)
+        ends = 4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(parts) + 1))
         ids = np.array(found.ids, dtype="<u4").tobytes()
-        self.parts |= {part: ids[a:b] for part, a, b in zip(new, ends[:-1].tolist(), ends[1:].tolist())}
-        for word, parts in split.items():
-            self.words[word] = made = self.parts[parts[0]] if len(parts) == 1 else b"".join(map(self.parts.__getitem__, parts))
-            self.size += len(word) + len(made) + 150
+        self.known |= {part: ids[a:b] for part, a, b in zip(parts, ends[:-1].tolist(), ends[1:].tolist())}
+        self.size += 150 * len(parts) + sum(map(len, parts)) + len(ids)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in texts]
-        held = set().union(*split)
+        split = [self._split(text) for text in texts]
         if self.size > KEPT_BYTES:
-            self.words, self.parts, self.size = {}, {}, 0
-        if new := held.difference(self.words):
-            self._learn(new)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            self.known, self.size = {}, 0
+        if new := set().union(*split).difference(self.known):
+            self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
 @lru_cache(maxsize=1)
@@ -101,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = SEQUENC
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 rows, starts, ids = [], [], []
                 for row, found in enumerate(encoder.encode(part.column("text").to_pylist())):
                     found += end
@@ -155,28 +155,6 @@ def fullest_sequences(counts: dict[int, int], size: int) -> list[tuple[dict[int,
     return out
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """``row`` (all columns), ``length``, ``task`` and ``nth``: the piece's number among those of its length in its task."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            length = np.asarray(batch.column("length"))
-            if not len(length):
-                continue
-            seen = np.pad(seen, (0, max(0, int(length.max()) + 1 - len(seen))))
-            order = np.argsort(length, kind="stable")
-            values, first, n = np.unique(length[order], return_index=True, return_counts=True)
-            nth = np.empty(len(length), dtype=np.int64)
-            nth[order] = np.arange(len(length)) - np.repeat(first - seen[values], n)
-            seen[values] += n
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.repeat(task, len(length)).cast(pa.int64()), pa.array(nth)], names)
-
-    rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long").alias("length"))
-    names = ["row", "length", "task", "nth"]
-    return rows.mapInArrow(number, StructType([*rows.schema, StructField("task", LongType()), StructField("nth", LongType())]))
-
-
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, in as few sequences of ``size`` tokens as the method finds.
 
@@ -184,7 +162,10 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     are numbered from 0, and their pieces follow each other from offset 0
     without gaps.  An empty table gives an empty one.
     """
-    rows = stored(_numbered(pieces), "pieces")
+    # The row number begins with that of the task.
+    number = F.monotonically_increasing_id()
+    rows = stored(pieces.select(F.struct("*").alias("row"), F.col("length").cast("long").alias("length"), number.alias("number")), "pieces")
+    rows = rows.withColumn("task", F.shiftright("number", 33))
     shares = stored(rows.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")
     # At most one row for each length.
     counts = {r["length"]: r["n"] for r in shares.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -216,8 +197,9 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sequence), pa.array(offset)], ["row", "sequence_id", "offset"])
 
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
-    numbered = rows.join(shares.select("length", "task", before.alias("before")), ["length", "task"])
-    numbered = numbered.select("row", "length", (F.col("nth") + F.col("before")).alias("nth"))
+    in_task = F.row_number().over(Window.partitionBy("length", "task").orderBy("number")) - 1
+    numbered = rows.withColumn("in_task", in_task).join(shares.select("length", "task", before.alias("before")), ["length", "task"])
+    numbered = numbered.select("row", "length", (F.col("in_task") + F.col("before")).alias("nth"))
     schema = StructType([numbered.schema["row"], StructField("sequence_id", LongType()), StructField("offset", LongType())])
     return numbered.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
