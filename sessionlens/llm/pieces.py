@@ -21,6 +21,7 @@ every text decodes to itself.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from array import array
@@ -42,8 +43,9 @@ MARK = "\u2581"
 # Stands for a mark that the text itself holds; its ids are the mark's bytes.
 LITERAL_MARK = ""
 
-# Encoded words that a task keeps between batches before it starts anew.
-KEPT_WORDS = 300_000
+# Bytes of text that a task encodes at once, and of encoded words that it keeps between batches before it starts anew.
+SLICE_BYTES = 1 << 20
+KEPT_BYTES = 48 << 20
 
 ENCODED_SCHEMA = "doc_id long, pieces array<int>"
 
@@ -74,6 +76,7 @@ class PieceCoder:
             self.text[i] = bytes([value])
         self.literal_mark = np.array([self.bytes[b] for b in MARK.encode()], dtype=np.int32).tobytes()
         self.known = {LITERAL_MARK: self.literal_mark}
+        self.size = 0
 
     def _growth(self, piece: str) -> tuple[list[str], list[str]] | None:
         """How merging the best-scored neighbours first builds a piece: what holds its first and its last character
@@ -161,6 +164,7 @@ class PieceCoder:
                     ids += [self.bytes[b] for b in reversed(word[start:end].encode())]
                 end = start
             self.known[word] = array("i", reversed(ids)).tobytes()
+            self.size += 240 + 4 * len(ids) + 2 * len(word)
             before = word
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -168,8 +172,8 @@ class PieceCoder:
         split = [_words(text) for text in texts]
         held = set().union(*split)
         new = held.difference(self.known)
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, self.steps = {LITERAL_MARK: self.literal_mark}, {}
+        if self.size > KEPT_BYTES:
+            self.known, self.steps, self.size = {LITERAL_MARK: self.literal_mark}, {}, 0
             new = held.difference(self.known)
         self._search(new)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
@@ -208,17 +212,21 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], coder: PieceCoder) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """``doc_id, pieces`` for a few documents at a time, and the pieces once more as arrays."""
+    for batch in batches:
+        for part in slices(batch, "text", SLICE_BYTES):
+            ids = coder.encode(part.column("text").to_pylist())
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pieces], ["doc_id", "pieces"]), ids
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, pieces`` for every row; a NULL or empty text has no pieces."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(model)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                ids = coder.encode(part.column("text").to_pylist())
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pieces], ["doc_id", "pieces"])
+        return (rows for rows, _ in _encoded(batches, _coder(model)))
 
     return text_rows(docs).mapInArrow(encode, ENCODED_SCHEMA)
 
@@ -236,9 +244,19 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id, pieces, n_pieces`` of every row, with the SHA-256 of the text decoded from them."""
-    decoded = decode_documents(encode_documents(docs, model), model)
-    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256"))
+    """``doc_id, pieces, n_pieces`` of every row, with the SHA-256 of the text decoded from them.
+
+    One Python worker encodes and decodes, so a task keeps one coder.
+    """
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(model)
+        for rows, ids in _encoded(batches, coder):
+            digests = [hashlib.sha256(coder.decode(x).encode()).hexdigest() for x in ids]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(digests, pa.string())], ["doc_id", "pieces", "decoded_sha256"])
+
+    made = text_rows(docs).mapInArrow(both, f"{ENCODED_SCHEMA}, decoded_sha256 string")
+    return made.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "decoded_sha256")
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
