@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionlens.llm.tables import stored, text_rows
+from sessionlens.llm.words import slices
 from sessionlens.sources.tables import read_table
 
 EDGES = b" \t\n\x0b\x0c\r"
@@ -124,9 +125,9 @@ def _document_keys(docs: DataFrame, min_chars: int, shards: int) -> DataFrame:
     """``(shard, digest, n_docs)`` per task batch: the keys of its documents, once a document, already added up."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (part for batch in batches for part in slices(batch, "text")):
             counts: dict[bytes, int] = {}
-            for text in batch.column(0).to_pylist():
+            for text in part.column("text").to_pylist():
                 for key in set(line_keys(text)):
                     if _counts(key, min_chars):
                         digest = xxhash.xxh3_128_digest(key)
@@ -135,7 +136,7 @@ def _document_keys(docs: DataFrame, min_chars: int, shards: int) -> DataFrame:
             columns = [pa.array(_shards(digests, shards)), pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["shard", "digest", "n_docs"])
 
-    added = text_rows(docs).select(F.col("text").cast("binary")).mapInArrow(keys, COUNTS_SCHEMA)
+    added = text_rows(docs).select(F.col("text").cast("binary").alias("text")).mapInArrow(keys, COUNTS_SCHEMA)
     return added.groupBy("shard", "digest").agg(F.sum("n_docs").alias("n_docs"))
 
 
@@ -256,15 +257,15 @@ class LineIndex:
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slots, wrong = sent.value
             filters = _filters(slots)
-            for batch in batches:
-                texts = batch.column("text").to_pylist()
+            for part in (part for batch in batches for part in slices(batch, "text")):
+                texts = part.column("text").to_pylist()
                 keys = [line_keys(t) for t in texts]
                 flat = [k for ks in keys for k in ks]
                 digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, flat)), dtype=np.uint8).reshape(-1, 16)
                 dropped = _held(filters, digests, shards)
                 for i in np.flatnonzero(dropped):
                     dropped[i] = _counts(flat[i], min_chars) and digests[i].tobytes() not in wrong
-                yield _kept_lines(batch, texts, dropped, [len(ks) for ks in keys])
+                yield _kept_lines(part, texts, dropped, [len(ks) for ks in keys])
 
         return rows.mapInArrow(clean, _cleaned_schema(rows))
 

@@ -13,9 +13,10 @@ size of document.
 3. Within each band value, every document meets the smallest one.  Pairs that
    the sketches put near the limit are checked on their full shingle sets.
    Most copies are joined here, at one pair a document.
-4. Where a band value still holds documents of several components, all pairs
-   across components are compared by sketch, in blocks of bounded size that
-   stay inside a task; again only promising pairs leave it and are checked.
+4. Where a band value still holds documents of several components, they meet
+   in blocks of bounded size, with their full sets.  A block compares sketches
+   across components, checks promising pairs exactly, and puts out only links
+   that join two components: fewer than it has documents.
 
 No step forms all pairs of a group of copies.  A candidate is dropped only if
 the sizes of its sets rule the limit out, or if both sets are large and its
@@ -40,7 +41,10 @@ REGISTERS = 256
 MANTISSA_BITS = 10
 BAND = 6
 BANDS = REGISTERS // BAND
+
+# Documents, and bytes of their shingle sets, in a block.
 BLOCK_ROWS = 1024
+BLOCK_BYTES = 16 << 20
 
 # Pairs with a set of at most so many shingles are never judged by their sketches, which borrow many registers.
 SMALL_SET = 400
@@ -147,26 +151,30 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _across_components(members: DataFrame, percent: int) -> DataFrame:
-    """Promising pairs between the components that share a band value.
+    """Links ``a, b`` that join the components which share a band value.
 
-    ``members``: ``band, band_key, component, node, n_shingles, registers``.  A
-    band value's rows are dealt into blocks; each pair of blocks is compared in
-    one task, so no task needs more than two blocks in memory.  A pair that
-    shares several bands is left to the first of them.
+    ``members``: ``band, band_key, component, node, n_shingles, registers,
+    shingles``.  A band value's rows are dealt into blocks; each pair of blocks
+    is compared in one task, so no task needs more than two blocks in memory.  A
+    pair that shares several bands is left to the first of them.
     """
     ratio = percent / 100
-    blocks = members.groupBy("band_key").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    size = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") * 8 / BLOCK_BYTES)
+    blocks = members.groupBy("band_key").agg(F.ceil(size).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = members.join(blocks, "band_key").withColumn("own", own)
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumn("group", F.xxhash64("band_key", F.least("own", "other"), F.greatest("own", "other")))
     dealt = dealt.withColumn("across", F.col("own") != F.col("other"))
-    dealt = dealt.select("group", "across", "own", "band", "component", "node", "n_shingles", "registers").repartition("group").sortWithinPartitions("group", "node")
+    dealt = dealt.select("group", "across", "own", "band", "component", "node", "n_shingles", "registers", "shingles")
+    dealt = dealt.repartition("group").sortWithinPartitions("group", "node")
 
     def compare(rows: pa.Table) -> tuple[list, list]:
         component, node, size, own = (np.asarray(rows.column(x)) for x in ("component", "node", "n_shingles", "own"))
         band, across = rows.column("band")[0].as_py(), rows.column("across")[0].as_py()
         codes = np.frombuffer(b"".join(rows.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        names, shingles = np.unique(np.frombuffer(b"".join(rows.column("shingles").to_pylist()), np.uint64), return_inverse=True)
+        first_shingle, component = np.cumsum(size) - size, component.copy()
         a, b = [], []
         for i in range(len(node) - 1):
             later = slice(i + 1, None)
@@ -176,18 +184,27 @@ def _across_components(members: DataFrame, percent: int) -> DataFrame:
                 continue
             equal = codes[at] == codes[i]
             first = equal[:, : BANDS * BAND].reshape(-1, BANDS, BAND).all(axis=2).argmax(axis=1)
-            near = at[(first == band) & _may_reach(equal.mean(axis=1), float(size[i]), size[at].astype(float), percent)]
-            a += [node[i]] * len(near)
-            b += node[near].tolist()
+            at = at[(first == band) & _may_reach(equal.mean(axis=1), float(size[i]), size[at].astype(float), percent)]
+            if not len(at):
+                continue
+            held = np.zeros(len(names), dtype=np.int64)
+            held[shingles[first_shingle[i] : first_shingle[i] + size[i]]] = 1
+            both = np.add.reduceat(held[shingles], first_shingle)[at]
+            near = at[100 * both >= percent * (size[i] + size[at] - both)]
+            # One link to each other component joins it.
+            joined, which = np.unique(component[near], return_index=True)
+            a += [node[i]] * len(joined)
+            b += node[near[which]].tolist()
+            component[np.isin(component, joined)] = component[i]
         return a, b
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in words.runs(batches, "group"):
             a, b = compare(rows)
             if a:
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return dealt.mapInArrow(pairs, "a long, b long")
+    return dealt.mapInArrow(links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -220,8 +237,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = stored(_confirmed(_promising(pairs, near, percent), sets, percent), "links")
     named = bands.join(components(links), "node", "left").select("band", "band_key", "node", F.coalesce("component", "node").alias("component"))
     mixed = named.groupBy("band_key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = named.join(mixed.select("band_key"), "band_key", "left_semi").join(near, "node")
-    more = stored(_confirmed(_across_components(members, percent), sets, percent), "links")
+    members = named.join(mixed.select("band_key"), "band_key", "left_semi").join(near, "node").join(sets, "node")
+    more = stored(_across_components(members, percent), "links")
     found = components(links.union(more)) if more.limit(1).count() else components(links)
 
     grouped = classes.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
