@@ -124,29 +124,23 @@ numbered AS (
     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k FROM flagged),
 new AS (
   SELECT ip, k, count(url) AS total_requests, min(request_timestamp) AS start_time,
-    max(request_timestamp) AS end_time, max(epoch_s) - min(epoch_s) AS duration,
-    sum(processing_time) AS processing_time, sum(bytes_exchanged) AS bytes_exchanged,
-    min(min(epoch_s)) OVER (PARTITION BY ip) AS first_s
+    max(request_timestamp) AS end_time, sum(processing_time) AS processing_time,
+    sum(bytes_exchanged) AS bytes_exchanged
   FROM numbered GROUP BY ip, k),
 settled AS (
-  SELECT n.*, o.session_id AS c_id, o.start_time AS c_start, o.last_time AS c_last, o.total_requests AS c_requests,
-    o.processing_time AS c_processing, o.bytes_exchanged AS c_bytes,
-    o.session_id IS NOT NULL AND n.first_s - epoch_us(o.last_time) // 1000000 <= 900 AS cont
-  FROM new n LEFT JOIN open_sessions o USING (ip))
-SELECT ip,
-  CAST(CASE WHEN c_id IS NULL THEN k WHEN cont THEN c_id + k - 1 ELSE c_id + k END AS BIGINT) AS session_id,
-  CAST(CASE WHEN cont AND k = 1 THEN total_requests + c_requests ELSE total_requests END AS BIGINT)
-    AS total_requests,
-  CASE WHEN cont AND k = 1 THEN c_start ELSE start_time END AS start_time,
-  CASE WHEN cont AND k = 1 THEN greatest(end_time, c_last) ELSE end_time END AS end_time,
-  CAST(CASE WHEN cont AND k = 1 THEN epoch_us(greatest(end_time, c_last)) // 1000000 - epoch_us(c_start) // 1000000
-    ELSE duration END AS BIGINT) AS duration,
-  CASE WHEN cont AND k = 1 AND NOT (processing_time IS NULL AND c_processing IS NULL)
-    THEN coalesce(processing_time, 0) + coalesce(c_processing, 0) ELSE processing_time END AS processing_time,
-  CAST(CASE WHEN cont AND k = 1 AND NOT (bytes_exchanged IS NULL AND c_bytes IS NULL)
-    THEN coalesce(bytes_exchanged, 0) + coalesce(c_bytes, 0) ELSE bytes_exchanged END AS BIGINT)
-    AS bytes_exchanged
-FROM settled
+  SELECT n.*, o.session_id AS c_id, coalesce(epoch_us(n.start_time) // 1000000 - epoch_us(o.last_time) // 1000000 <= 900, false) AS joins
+  FROM new n LEFT JOIN open_sessions o USING (ip)),
+parts AS (
+  SELECT ip, CASE WHEN joins THEN c_id ELSE coalesce(c_id, 0) + k - count(*) FILTER (joins) OVER (PARTITION BY ip) END AS session_id,
+    total_requests, start_time, end_time, processing_time, bytes_exchanged FROM settled
+  UNION ALL
+  SELECT ip, session_id, total_requests, start_time, last_time, processing_time, bytes_exchanged
+  FROM open_sessions WHERE ip IN (SELECT ip FROM settled WHERE joins))
+SELECT ip, CAST(session_id AS BIGINT) AS session_id, CAST(sum(total_requests) AS BIGINT) AS total_requests,
+  min(start_time) AS start_time, max(end_time) AS end_time,
+  epoch_us(max(end_time)) // 1000000 - epoch_us(min(start_time)) // 1000000 AS duration,
+  sum(processing_time) AS processing_time, CAST(sum(bytes_exchanged) AS BIGINT) AS bytes_exchanged
+FROM parts GROUP BY ip, session_id
 """
 )
 

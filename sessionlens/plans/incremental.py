@@ -6,11 +6,11 @@ state (ip, session_id, start_time, last_time and its running totals); this
 run sessionizes only its new hits and then settles each IP against its
 carried session:
 
-* if the IP's earliest new hit lies at most the threshold after the carried
-  ``last_time`` (compared in whole seconds; earlier hits count as within),
-  the first new session continues the carried one: it keeps the carried
-  number and start and adds the carried totals;
-* otherwise new sessions are numbered on after the carried number.
+* new sessions that start before the carried ``last_time``, however long
+  before, or at most the threshold after it (in whole seconds) are part of the
+  carried session: it keeps its number, takes the earlier start and the later
+  end, and adds up the totals;
+* the other new sessions are numbered on after the carried number.
 
 The work is one sessionizing pass over the new hits plus a join with the
 open state on ``ip``; old hits are never read again.  Results are upserted
@@ -70,40 +70,32 @@ def continue_sessions(
         F.col("processing_time").alias("c_processing"),
         F.col("bytes_exchanged").alias("c_bytes"),
     )
-    s = new.join(carried, "ip", "left")
-    first_new = F.min(F.unix_seconds(F.col("start_time"))).over(Window.partitionBy("ip"))
-    continues = F.col("c_id").isNotNull() & ((first_new - F.unix_seconds(F.col("c_last"))) <= F.lit(gap_seconds))
-    s = s.withColumn("_continues", continues)
-    k = F.col("session_id")
-    merge = F.col("_continues") & (k == F.lit(1))
-    # Late hits may all lie before the carried last hit, which then stays the end.
-    end_time = F.when(merge, F.greatest("end_time", "c_last")).otherwise(F.col("end_time"))
-    number = (
-        F.when(F.col("c_id").isNull(), k)
-        .when(F.col("_continues"), F.col("c_id") + k - F.lit(1))
-        .otherwise(F.col("c_id") + k)
+    gap = F.unix_seconds("start_time") - F.unix_seconds("c_last")
+    s = new.join(carried, "ip", "left").withColumn("joins", F.coalesce(gap <= gap_seconds, F.lit(False)))
+    # Sessions that join the carried one are the first of their IP.
+    joining = F.count_if("joins").over(Window.partitionBy("ip"))
+    later = F.coalesce("c_id", F.lit(0)) + F.col("session_id") - joining
+    s = s.withColumn("session_id", F.when(F.col("joins"), F.col("c_id")).otherwise(later).cast("bigint"))
+    for name in ("c_start", "c_last", "c_requests", "c_processing", "c_bytes"):
+        s = s.withColumn(name, F.when(F.col("joins"), F.col(name)))
+    s = s.groupBy("ip", "session_id").agg(
+        (F.sum("total_requests") + F.coalesce(F.max("c_requests"), F.lit(0))).alias("total_requests"),
+        F.least(F.min("start_time"), F.min("c_start")).alias("start_time"),
+        F.greatest(F.max("end_time"), F.max("c_last")).alias("end_time"),
+        F.sum("processing_time").alias("processing_time"),
+        F.max("c_processing").alias("c_processing"),
+        F.sum("bytes_exchanged").alias("bytes_exchanged"),
+        F.max("c_bytes").alias("c_bytes"),
     )
     return s.select(
         "ip",
-        number.cast("bigint").alias("session_id"),
-        F.when(merge, F.col("total_requests") + F.col("c_requests"))
-        .otherwise(F.col("total_requests"))
-        .cast("bigint")
-        .alias("total_requests"),
-        F.when(merge, F.col("c_start")).otherwise(F.col("start_time")).alias("start_time"),
-        end_time.alias("end_time"),
-        F.when(merge, F.unix_seconds(end_time) - F.unix_seconds(F.col("c_start")))
-        .otherwise(F.col("duration"))
-        .cast("bigint")
-        .alias("duration"),
-        F.when(merge, _add_nullable("processing_time", "c_processing"))
-        .otherwise(F.col("processing_time"))
-        .cast("double")
-        .alias("processing_time"),
-        F.when(merge, _add_nullable("bytes_exchanged", "c_bytes"))
-        .otherwise(F.col("bytes_exchanged"))
-        .cast("bigint")
-        .alias("bytes_exchanged"),
+        "session_id",
+        F.col("total_requests").cast("bigint"),
+        "start_time",
+        "end_time",
+        (F.unix_seconds("end_time") - F.unix_seconds("start_time")).cast("bigint").alias("duration"),
+        _add_nullable("processing_time", "c_processing").cast("double").alias("processing_time"),
+        _add_nullable("bytes_exchanged", "c_bytes").cast("bigint").alias("bytes_exchanged"),
     )
 
 

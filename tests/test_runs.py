@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from sessionlens.jobs import logs, runs
+from sessionlens.jobs import logs, runs, sessions
 from sessionlens.jobs.hits import load_hits
 from sessionlens.operators import prepare
-from sessionlens.plans import daily, daily_reports, incremental
-from sessionlens.sources.tables import new_run_folder
+from sessionlens.plans import daily, daily_reports, incremental, reports, views
+from sessionlens.sources.reports import read_report
+from sessionlens.sources.tables import new_run_folder, read_access_log
+from tests.compare import normalized
 
 
 def _same(a, b):
@@ -112,3 +115,59 @@ def test_log_text_to_reports_returns_sixteen_figures(spark, tiny_dir):
     assert found["lines_quarantined"] == logs.corrupt_line_quarantine(spark, tiny_dir).count() > 0
     assert found["distinct_ips"] == hits.select("ip").distinct().count()
     assert found["distinct_visitors"] == found["topEngagedUsersByDurationById"] == hits.select("id").distinct().count()
+
+
+@pytest.mark.parametrize(
+    "minutes,expected",
+    [
+        ([560], [(4, 560, 600, 6)]),
+        ([510, 605], [(4, 510, 605, 7)]),
+        ([400, 450, 580, 615, 640, 700], [(4, 400, 615, 9), (5, 640, 640, 1), (6, 700, 700, 1)]),
+        ([616], [(5, 616, 616, 1)]),
+    ],
+)
+def test_all_late_hits_join_the_carried_session(spark, minutes, expected):
+    # A made-up session 4 from 09:30 to 10:00 with five requests; times are minutes of the day.
+    at = lambda minute: dt.datetime(2026, 5, 4) + dt.timedelta(minutes=minute)
+    carried = spark.createDataFrame([("10.0.0.1", 4, at(570), at(600), 5, None, 10)], incremental.OPEN_SESSION_SCHEMA)
+    hits = [("10.0.0.1", "/a", at(m), 1.0, 10) for m in minutes]
+    hits = spark.createDataFrame(hits, "ip string, url string, request_timestamp timestamp, processing_time double, bytes_exchanged long")
+    hits = hits.withColumn("epoch_s", F.unix_seconds("request_timestamp"))
+    got = incremental.continue_sessions(carried, hits).orderBy("session_id").collect()
+    assert [(r["session_id"], r["start_time"], r["end_time"], r["total_requests"]) for r in got] == [(k, at(a), at(b), n) for k, a, b, n in expected]
+    assert [r["duration"] for r in got] == [60 * (b - a) for _, a, b, _ in expected]
+    assert sum(r["processing_time"] for r in got) == len(minutes)
+
+
+def test_views_hold_the_sessions_and_hits_of_both_keys(spark, odd_dir):
+    jobs = {"logs": sessions.sessionize_by_ip, "sessonizedLogs": sessions.sessions_by_ip, "logsById": sessions.sessionize_by_visitor, "sessonizedLogsById": sessions.sessions_by_visitor}
+    raw = read_access_log(spark, odd_dir)
+    for cache in (False, True):
+        views.publish(raw, cache=cache)
+        _same(spark.sql("SELECT * FROM rawLogs"), raw)
+        for name, job in jobs.items():
+            shown = spark.table(name)
+            assert shown.storageLevel.useMemory == cache
+            _same(shown.drop("processing_time"), job(spark, odd_dir).drop("processing_time"))
+    spark.catalog.clearCache()
+
+
+def test_each_written_report_equals_its_query(spark, odd_dir):
+    jobs = {
+        "sessonizedLogs": sessions.sessions_by_ip,
+        "avgSessionTimePerIp": sessions.avg_duration_per_ip,
+        "uniqueURLPerSession": sessions.session_urls_by_ip,
+        "topEngagedUsersByDuration": sessions.top_ips_by_longest,
+        "topEngagedUsersByAvgDuration": sessions.top_ips_by_average,
+        "sessonizedLogsById": sessions.sessions_by_visitor,
+        "uniqueURLPerSessionById": sessions.session_urls_by_visitor,
+        "topEngagedUsersByDurationById": sessions.visitors_by_longest,
+        "topEngagedUsersByAvgDurationById": sessions.visitors_by_average,
+    }
+    assert set(jobs) == {*reports.IP_REPORTS, *reports.VISITOR_REPORTS}
+    root = new_run_folder(spark, "test-reports")
+    reports.run_reports(read_access_log(spark, odd_dir), root)
+    for name, job in jobs.items():
+        expected = job(spark, odd_dir)
+        written = read_report(spark, f"{root}/{name}", expected.schema)
+        assert normalized(tuple(r) for r in written.collect()) == normalized(tuple(r) for r in expected.collect()), name
