@@ -123,11 +123,12 @@ def _features(found: str, before: str) -> dict[str, Column]:
 
 
 def find_matches(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, matches`` for every row: all matches of all patterns, with whether their rule holds."""
+    """``row, doc_id, text_sha256, matches`` for every row: all matches of all patterns, with whether their rule holds."""
     text = F.col("text")
     every = F.concat(*[_matches(text, kind, pattern) for kind, pattern in (RULED | PROPOSED).items()])
     ruled = F.transform(F.col("every"), lambda m: m.withField("holds", _holds(m)))
-    found = text_rows(docs).select("doc_id", every.alias("every")).select("doc_id", ruled.alias("matches"))
+    found = text_rows(docs).select("doc_id", F.sha2("text", 256).alias("text_sha256"), every.alias("every"))
+    found = found.select("doc_id", "text_sha256", ruled.alias("matches"))
     return found.withColumn("row", F.monotonically_increasing_id())
 
 
@@ -168,28 +169,34 @@ def private_spans(docs: DataFrame) -> DataFrame:
 
     ``base`` lists the spans that the rules tell, ``spans`` these and the ones
     that the trees add, both as ``kind:start:end`` in code points with the end
-    excluded.  A NULL or empty text has none.
+    excluded.  A NULL or empty text has none.  ``text_sha256`` tells which text
+    they belong to, also where ids are missing or repeated.
     """
     matches = stored(find_matches(docs), "matches")
     kept = F.filter("matches", lambda m: m["holds"])
     spans = F.transform(kept, lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end")))
-    base = matches.select("row", "doc_id", spans.alias("base"))
+    base = matches.select("row", "doc_id", "text_sha256", spans.alias("base"))
     found = base.join(learned_spans(matches), "row", "left")
     number = lambda i: F.size(F.filter("base", lambda s: s["kind"] == i)).cast("long")
     every = F.when(F.col("extra").isNull(), F.col("base")).otherwise(F.concat("base", "extra"))
     counts = [number(i).alias(f"n_{kind}") for i, kind in enumerate(RULED)]
-    return found.select("doc_id", *counts, _listed(F.col("base")).alias("base"), _listed(every).alias("spans"))
+    return found.select("doc_id", *counts, _listed(F.col("base")).alias("base"), _listed(every).alias("spans"), "text_sha256")
 
 
 def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``doc_id, text`` with every character of the listed ``spans`` replaced by ``*``."""
+    """``doc_id, text`` of each row, with every character of the ``spans`` that `private_spans` found replaced by ``*``.
+
+    Spans are looked up by the text itself, so rows without an id or under a
+    repeated one are covered as well.
+    """
     cut = F.transform(F.filter(F.split("spans", ","), lambda s: s != ""), lambda s: F.split(s, ":"))
 
     def cover(text: Column, s: Column) -> Column:
         start, end = F.get(s, 1).cast("int"), F.get(s, 2).cast("int")
         return F.overlay(text, F.repeat(F.lit("*"), end - start), start + 1)
 
-    both = text_rows(docs).join(found.select("doc_id", "spans"), "doc_id", "left")
+    spans = found.select("text_sha256", "spans").dropDuplicates(["text_sha256"])
+    both = text_rows(docs).withColumn("text_sha256", F.sha2("text", 256)).join(spans, "text_sha256", "left")
     return both.select("doc_id", F.coalesce(F.aggregate(cut, F.col("text"), cover), "text").alias("text"))
 
 

@@ -48,8 +48,11 @@ def test_base_spans_of_odd_texts(spark):
 
 
 def test_redaction(spark):
-    docs = spark.createDataFrame([(1, "é me@b.org!"), (2, None), (3, "clean")], "doc_id long, text string")
-    assert {r["doc_id"]: r["text"] for r in redact(docs, private_spans(docs)).collect()} == {1: "é ********!", 2: "", 3: "clean"}
+    # Made-up addresses; two rows have no id and two share one.
+    texts = [(1, "é me@b.org!"), (2, None), (3, "clean"), (None, "x@y.example z"), (None, "no data"), (4, "a@b.example"), (4, "to ab@c.example"), (4, "a@b.example")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    expected = [(1, "é ********!"), (2, ""), (3, "clean"), (None, "*********** z"), (None, "no data"), (4, "*" * 11), (4, "to " + "*" * 12), (4, "*" * 11)]
+    assert sorted(map(repr, map(tuple, redact(docs, private_spans(docs)).collect()))) == sorted(map(repr, expected))
 
 
 @pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
