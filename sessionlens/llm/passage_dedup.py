@@ -19,9 +19,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm.tables import stored, text_rows
@@ -32,7 +33,9 @@ MIN_WORDS = 6
 # A unit ends with a line, or after white space that follows a sentence end.
 _UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+(?![ \t])[^\n.!?]*)*[.!?]*[ \t]*\n?")
 
-RUNS_SCHEMA = "row long, doc_id long, digest binary, start long, end long, starts array<long>, ends array<long>"
+# A run's digest is two longs, and its `span` holds its start in the upper 32 bits and its end in the lower ones.
+# `starts` and `ends` of its short units count from the run's start; both are NULL for a unit that is a run alone.
+RUNS_SCHEMA = "row long, doc_id long, high long, low long, span long, starts array<int>, ends array<int>"
 
 
 def units(text: str) -> Iterator[tuple[list[bytes], int, int]]:
@@ -80,18 +83,36 @@ def runs(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[bytes, int, in
 
 
 def _runs(docs: DataFrame, min_words: int) -> DataFrame:
+    def columns(text: str) -> list[pa.Array]:
+        digests, spans, starts, ends = [], [], [], []
+        for digest, start, end, short_starts, short_ends in runs(text, min_words):
+            alone = len(short_starts) == 1 and short_starts[0] == start and short_ends[0] == end
+            digests.append(digest)
+            spans.append(start << 32 | end)
+            starts.append(None if alone else [at - start for at in short_starts])
+            ends.append(None if alone else [at - start for at in short_ends])
+        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+        offsets = [pa.array(column, pa.list_(pa.int32())) for column in (starts, ends)]
+        return [pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()), pa.array(spans, pa.int64()), *offsets]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, doc, text in zip(batch.column("row"), batch.column("doc_id"), batch.column("text")):
-                digest, start, end, starts, ends = zip(*found) if (found := list(runs(text.as_py(), min_words))) else ((),) * 5
-                columns = [pa.repeat(row, len(digest)), pa.repeat(doc, len(digest)), pa.array(digest, pa.binary())]
-                columns += [pa.array(start, pa.int64()), pa.array(end, pa.int64())]
-                columns += [pa.array(starts, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "digest", "start", "end", "starts", "ends"])
+                found = columns(text.as_py())
+                places = [pa.repeat(row, len(found[0])), pa.repeat(doc, len(found[0]))]
+                yield pa.RecordBatch.from_arrays(places + found, ["row", "doc_id", "high", "low", "span", "starts", "ends"])
 
     return text_rows(docs).withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, RUNS_SCHEMA)
 
 
+def _start(span: str) -> Column:
+    return F.shiftright(span, 32)
+
+
+def _end(span: str) -> Column:
+    return F.col(span).bitwiseAND(F.lit((1 << 32) - 1))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every unit told before, alone or in a run: ``doc_id, start, end, first_doc_id, first_start``.
 
@@ -103,15 +124,27 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     their own have no row; rows without an id rank last.
     """
     places = stored(_runs(docs, min_words), "runs")
+    digest = ["high", "low"]
     unnamed = F.col("doc_id").isNull().alias("unnamed")
-    first = F.min(F.struct(unnamed, "doc_id", "start", "row", "end", "starts")).alias("first")
-    firsts = places.groupBy("digest").agg(first, F.count("*").alias("times")).where("times > 1")
-    later = F.struct(unnamed, "doc_id", "start") > F.struct("first.unnamed", "first.doc_id", "first.start")
-    apart = (F.col("row") != F.col("first.row")) | (F.col("start") >= F.col("first.end"))
-    again = places.join(firsts.select("digest", "first"), "digest").where(later & apart)
-    pairs = F.arrays_zip("starts", "ends", F.col("first.starts").alias("told"))
-    cut = again.select("row", "doc_id", F.col("first.unnamed").alias("unnamed"), F.col("first.doc_id").alias("first_doc_id"), F.inline(pairs).alias("start", "end", "first_start"))
-    found = cut.groupBy("row", "doc_id", "start", "end").agg(F.min(F.struct("unnamed", "first_doc_id", "first_start")).alias("first"))
+    first = F.min(F.struct(unnamed, "doc_id", "span", "row", "starts")).alias("first")
+    firsts = places.groupBy(*digest).agg(first, F.count("*").alias("times")).where("times > 1")
+    later = F.struct(unnamed, "doc_id", _start("span")) > F.struct("first.unnamed", "first.doc_id", _start("first.span"))
+    apart = (F.col("row") != F.col("first.row")) | (_start("span") >= _end("first.span"))
+    again = places.join(firsts.select(*digest, "first"), digest).where(later & apart)
+
+    # Whole runs travel to their document, where their units part; most are laid out like their first occurrence.
+    moved = F.when(F.col("first.starts") != F.col("starts"), F.col("first.starts")).alias("moved")
+    origin = [F.col("first.unnamed").alias("unnamed"), F.col("first.doc_id").alias("first_doc_id"), _start("first.span").alias("told")]
+    again = again.select("row", "doc_id", "span", "starts", "ends", *origin, moved).repartition("row")
+    units = F.arrays_zip(
+        F.coalesce("starts", F.array(F.lit(0))).alias("start"),
+        F.coalesce("ends", F.array((_end("span") - _start("span")).cast("int"))).alias("end"),
+        F.coalesce("moved", "starts", F.array(F.lit(0))).alias("first_start"),
+    )
+    cut = again.select("row", "doc_id", _start("span").alias("at"), "unnamed", "first_doc_id", "told", F.inline(units))
+    unit = [(F.col("at") + F.col(name)).alias(name) for name in ("start", "end")]
+    first = F.struct("unnamed", "first_doc_id", (F.col("told") + F.col("first_start")).alias("first_start")).alias("first")
+    found = cut.select("row", "doc_id", *unit, first).groupBy("row", "doc_id", "start", "end").agg(F.min("first").alias("first"))
     return found.select("doc_id", "start", "end", "first.first_doc_id", "first.first_start")
 
 
