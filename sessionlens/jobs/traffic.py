@@ -88,3 +88,20 @@ FROM steps WHERE from_url <> to_url GROUP BY from_url, to_url
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often visitors go from one URL directly to another within a session."""
     return traffic.page_transitions(traffic.page_views(load_hits(spark, data_dir)))
+
+
+TRENDING_URLS_SQL = with_hits(
+    """
+, counts AS (
+  SELECT epoch_us(request_timestamp) // 3600000000 AS h, url, count(*) AS requests
+  FROM hits WHERE request_timestamp IS NOT NULL AND url IS NOT NULL GROUP BY ALL),
+best AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY requests DESC, url) AS position FROM counts QUALIFY position <= 10)
+SELECT to_timestamp(b.h * 3600) AS hour, position, b.url, b.requests, coalesce(p.requests, 0) AS previous_requests
+FROM best b LEFT JOIN counts p ON p.url = b.url AND p.h = b.h - 1
+"""
+)
+
+
+def trending_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most requested URLs of each hour, and how often they were requested in the hour before."""
+    return traffic.trending_urls(load_hits(spark, data_dir))

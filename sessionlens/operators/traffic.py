@@ -154,3 +154,23 @@ def page_transitions(views: DataFrame, key: str = "id") -> DataFrame:
     return by_session.groupBy("from_url", "to_url").agg(
         F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("sessions")
     )
+
+
+def trending_urls(hits: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` most requested URLs of each UTC hour, with their requests in the hour before.
+
+    One row per hour and position: ``hour, position, url, requests,
+    previous_requests`` (0 if there were none).  Ties go by URL.  Hits without
+    a time or a URL are left out; repeated rows count each time.
+
+    Requests are counted before the shuffle, and each task keeps only its own
+    best of an hour before they are ranked together.
+    """
+    timed = hits.where(F.col("request_timestamp").isNotNull() & F.col("url").isNotNull())
+    counts = timed.groupBy(_floor_time("request_timestamp", 3600).alias("h"), "url").agg(F.count(F.lit(1)).alias("requests"))
+    by_url = Window.partitionBy("url").orderBy("h")
+    before = F.when(F.lag("h").over(by_url) == F.col("h") - 1, F.lag("requests").over(by_url))
+    counts = counts.withColumn("previous_requests", F.coalesce(before, F.lit(0)))
+    position = F.row_number().over(Window.partitionBy("h").orderBy(F.desc("requests"), "url"))
+    best = counts.withColumn("position", position).where(F.col("position") <= top)
+    return best.select(F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "position", "url", "requests", "previous_requests")

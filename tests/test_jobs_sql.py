@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pytest
 
-from sessionlens.jobs import hits, journeys, logs, profile, runs, sessions, traffic
+from sessionlens.jobs import hits, journeys, logs, profile, runs, sessions, traffic, visitors
 from tests.compare import assert_same
 
 CASES = [
@@ -52,6 +52,8 @@ CASES = [
     (traffic, "returning_visitors_by_day"),
     (traffic, "page_entries_and_exits"),
     (traffic, "page_transitions"),
+    (traffic, "trending_urls"),
+    (visitors, "crawler_visitors"),
     (journeys, "funnel_conversion"),
     (journeys, "interrupted_sessions"),
     (runs, "daily_sessions_by_ip"),
