@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionlens.jobs.hits import load_hits, with_hits
 from sessionlens.jobs.sessions import sessionized_sql, sessions_sql
-from sessionlens.operators import summarize, traffic
-from sessionlens.sources.tables import read_access_log
+from sessionlens.operators import series, summarize, traffic
+from sessionlens.sources.tables import new_run_folder, read_access_log, stored
 
 ACTIVE_SESSIONS_BY_MINUTE_SQL = with_hits(
     sessionized_sql("id")
@@ -90,6 +91,34 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.page_transitions(traffic.page_views(load_hits(spark, data_dir)))
 
 
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages ranked by how strongly visitors' paths lead to them, not only by how often they are requested."""
+    return traffic.page_importance(stored(page_transitions(spark, data_dir), "transitions"))
+
+
+def latency_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours at which a load balancer became lastingly slower or faster."""
+    return series.latency_shifts(read_access_log(spark, data_dir))
+
+
+def load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests expected in each minute after the first day, from the minutes before it, beside the real ones.
+
+    The model is saved for later runs, and next to it, as the table ``errors``,
+    its mean squared error and that of expecting the minute before again.
+    """
+    history = stored(series.load_history(series.requests_by_minute(read_access_log(spark, data_dir))), "load-history")
+    later = F.col("nth") >= series.DAY_MINUTES
+    if history.where(later).isEmpty():
+        return spark.createDataFrame([], "minute timestamp, requests bigint, forecast double")
+    root, model = new_run_folder(spark, "load-forecast"), series.fit_load(history)
+    model.save(f"{root}/model")
+    expected = series.forecast_load(history, model).where(later)
+    error = lambda name: F.avg((F.col(name) - F.col("requests")) ** 2)
+    expected.agg(error("forecast").alias("forecast"), error("last_1").alias("previous_minute")).write.parquet(f"{root}/errors")
+    return expected.select("minute", "requests", "forecast")
+
+
 TRENDING_URLS_SQL = with_hits(
     """
 , counts AS (

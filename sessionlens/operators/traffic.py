@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sessionlens import functions as SF
 from sessionlens.operators.sessionize import attach_sessions, session_map, slice_width
 from sessionlens.schema import DEFAULT_GAP_SECONDS
+from sessionlens.sources.tables import stored
 
 
 def _floor_time(ts: str, seconds: int) -> Column:
@@ -156,6 +157,46 @@ def page_transitions(views: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
+def page_importance(transitions: DataFrame, follow: float = 0.85, error: float = 0.002) -> DataFrame:
+    """``url, importance``: share of an endless walk over the pages that each of them gets.
+
+    At each step the walk follows one of the page's ``transitions`` (from
+    :func:`page_transitions`) with probability ``follow``, in proportion to
+    their number, and otherwise jumps to any page; from a page without any it
+    always jumps.  Shares add up to 1, each within about ``2 * error`` of its own size.
+
+    A page's share is in proportion to the sum of all walks that lead to it, so
+    each round adds the walks that are one step longer.  How much these shrank
+    at least and at most in a round also bounds all longer ones, which are then
+    estimated at once; most logs need far fewer rounds than adding them up would.
+    """
+    urls = transitions.select(F.explode(F.array("from_url", "to_url")).alias("url")).distinct()
+    pages = stored(urls.withColumn("page", F.monotonically_increasing_id()), "pages")
+    leaving = transitions.groupBy("from_url").agg(F.sum("transitions").alias("all"))
+    shares = transitions.join(leaving, "from_url").select("from_url", "to_url", (F.col("transitions") / F.col("all") * follow).alias("share"))
+    shares = shares.join(pages.select(F.col("url").alias("from_url"), "page"), "from_url")
+    shares = stored(shares.join(pages.select(F.col("url").alias("to_url"), F.col("page").alias("to")), "to_url").select("page", "to", "share"), "links")
+
+    walks = pages.select("page", F.lit(1.0).alias("sum"), F.lit(1.0).alias("last"))
+    while True:
+        longer = shares.join(walks, "page").groupBy(F.col("to").alias("page")).agg(F.sum(F.col("share") * F.col("last")).alias("next"))
+        added = F.coalesce("next", F.lit(0.0))
+        shrunk = F.when(F.col("last") > 0, added / F.col("last")).alias("shrunk")
+        walks = stored(walks.join(longer, "page", "left").select("page", (F.col("sum") + added).alias("sum"), added.alias("last"), shrunk), "walks")
+        least, most, part, total = walks.agg(F.min("shrunk"), F.max("shrunk"), F.max(F.col("last") / F.col("sum")), F.sum("last")).first()
+        if not total or total * follow / (1 - follow) <= error:
+            rest = 0.0
+            break
+        if most < 1:
+            low, high = least / (1 - least), most / (1 - most)
+            if part * (high - low) / 2 <= error:
+                rest = (low + high) / 2
+                break
+    sums = walks.select("page", (F.col("sum") + F.col("last") * rest).alias("sum"))
+    everything = sums.agg(F.sum("sum")).first()[0]
+    return pages.join(sums, "page").select("url", (F.col("sum") / F.lit(everything)).alias("importance"))
+
+
 def trending_urls(hits: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most requested URLs of each UTC hour, with their requests in the hour before.
 

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators.sessionize import DEFAULT_BUCKET_SECONDS, second_gaps
-from sessionlens.sources.tables import new_run_folder
-
-
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the shared folder, so that rounds neither recompute earlier ones nor need their executors."""
-    path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from sessionlens.sources.tables import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     burden to one task.  Links of a node to itself name a component of one.
     """
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    edges = _written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:
         # An edge leads from the larger node `a` to the smaller `b`.  In a star, no node is larger in two edges, or both.
         larger = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
@@ -39,10 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        edges = _written(edges, "links")
+        edges = stored(edges, "links")
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         inner = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = _written(inner.union(least).distinct(), "links")
+        edges = stored(inner.union(least).distinct(), "links")
     found = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
@@ -65,7 +58,7 @@ def visitor_identities(hits: DataFrame, max_agents: int = 10, max_ips: int = 3)
         least = seen.groupBy(key).agg(F.count(other).alias("n"), F.min("id").alias("b")).where(F.col("n") <= most)
         shared.append(seen.join(least, key).select(F.col("id").alias("a"), "b"))
     alone = seen.select(F.col("id").alias("a"), F.col("id").alias("b"))
-    links = _written(shared[0].union(shared[1]).union(alone).distinct(), "shared")
+    links = stored(shared[0].union(shared[1]).union(alone).distinct(), "shared")
     return connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("person"))
 
 

@@ -49,3 +49,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared root for one run."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared folder, so that later steps neither compute it again nor need the executors that made it."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
