@@ -30,7 +30,7 @@ the threshold of one of its hits.  Each micro-batch (``foreachBatch``):
    few very late rows thus read and rewrite a few old hours, not every later one;
 5. writes the sessions of those hours as version ``v=<batch id>``, one
    folder per end hour, with their URL rows placed by joining on (key,
-   minute), never by a window, and then a manifest naming, for every hour,
+   hour), never by a window, and then a manifest naming, for every hour,
    the folder that holds it: other hours keep the folders of earlier
    versions.
 
@@ -62,7 +62,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionlens.operators import prepare, summarize
-from sessionlens.operators.sessionize import slice_width
 from sessionlens.plans.incremental import latest_committed, partition_folders, read_latest, write_version
 from sessionlens.sources.logtext import parse_log_lines
 from sessionlens.schema import ACCESS_LOG_SCHEMA, DEFAULT_GAP_SECONDS, SESSION_MEASURES
@@ -221,28 +220,20 @@ def touched_hours(merged: DataFrame) -> list[int]:
     return sorted(r["hour"] for r in hours.distinct().collect())
 
 
-def place_urls(
-    hits: DataFrame,
-    urls: DataFrame,
-    merged: DataFrame,
-    key: str,
-    gap_seconds: int = DEFAULT_GAP_SECONDS,
-) -> DataFrame:
+def place_urls(hits: DataFrame, urls: DataFrame, merged: DataFrame, key: str) -> DataFrame:
     """Stored URL rows of ``merged`` sessions from the stored ``urls`` and the new ``hits``.
 
-    Every URL row moves to the merged session that covers it: each covered
-    minute belongs to one session, so an equi-join on (key, minute) places
-    every URL row with one match, spread by minute.
+    Every URL row moves to the merged session that covers its second.  The join
+    is by key and hour, in which a key has only a few sessions, so URL rows are
+    shuffled once to be placed and once to drop repeats.
     """
-    width = slice_width(gap_seconds)
-    url_points = urls.select(key, F.col("start_s").alias("s"), "url").unionByName(
+    points = urls.select(key, F.col("start_s").alias("s"), "url").unionByName(
         hits.select(key, F.col("epoch_s").alias("s"), "url")
     )
-    minutes = F.floor(F.col("s") / F.lit(width))
-    points_by_minute = url_points.select(key, minutes.alias("_slice"), "url").distinct()
-    covered = F.sequence(F.floor(F.col("start_s") / F.lit(width)), F.floor(F.col("end_s") / F.lit(width)))
-    session_minutes = merged.select(key, F.explode(covered).alias("_slice"), "start_s", PARTITION_COLUMN)
-    placed = points_by_minute.join(session_minutes, [key, "_slice"])
+    covered = F.sequence(_end_hour(F.col("start_s")), _end_hour(F.col("end_s")))
+    session_hours = merged.select(key, F.explode(covered).alias("_hour"), "start_s", "end_s", PARTITION_COLUMN)
+    placed = points.withColumn("_hour", _end_hour(F.col("s"))).join(session_hours, [key, "_hour"])
+    placed = placed.where(F.col("s").between(F.col("start_s"), F.col("end_s")))
     return placed.select(key, "start_s", "url", PARTITION_COLUMN).distinct()
 
 
@@ -386,7 +377,7 @@ class SessionStream:
                 if self.keep_urls:
                     url_folders = [e.path for e in near if e.table == "urls" and e.end_hour in rewrite]
                     urls = _read_folders(spark, url_folders, url_schema(self.key))
-                    new_urls = place_urls(hits, urls, rewritten, self.key, self.gap_seconds)
+                    new_urls = place_urls(hits, urls, rewritten, self.key)
                     written = spark.read.schema(new_urls.schema).parquet(write("urls", self.urls_root, new_urls))
                     counts = written.groupBy(self.key, "start_s", PARTITION_COLUMN).agg(F.count("url").alias("unique_urls"))
                     write("url_counts", self.url_counts_root, counts)

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
-from sessionlens.jobs import hits, sessions
+from sessionlens.jobs import hits, sessions, traffic
+from sessionlens.operators import summarize
+from sessionlens.plans import daily_reports
+from sessionlens.streaming import sessions as streaming
 
 
 @pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
@@ -47,7 +53,7 @@ def test_session_summaries_read_once_without_join(spark, small_dir):
         plan = _plan(sessions.sessions_by_ip(spark, small_dir))
         assert plan.count("FileScan parquet") == 1
         assert "Join" not in plan
-        assert plan.count("Exchange hashpartitioning") == 3
+        assert plan.count("Exchange hashpartitioning") == 2
         per_hit = _plan(sessions.sessionize_by_ip(spark, small_dir))
         assert per_hit.count("FileScan parquet") == 2
     finally:
@@ -64,3 +70,27 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
 def test_top_list_is_a_top_k_not_a_global_sort(spark, small_dir):
     plan = _plan(sessions.top_ips_by_longest(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.fixture
+def plain_plans(spark):
+    """Plans as first made, with every join shuffled as for large tables."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def _shuffles(df) -> int:
+    return sum("Exchange " in line and "Reused" not in line for line in _plan(df).splitlines())
+
+
+def test_streamed_urls_are_shuffled_once_to_be_placed_and_once_to_drop_repeats(spark, plain_plans):
+    new = spark.createDataFrame([], "ip string, epoch_s long, url string")
+    urls = spark.createDataFrame([], streaming.url_schema("ip"))
+    merged = spark.createDataFrame([], "ip string, start_s long, end_s long, end_hour long")
+    # One more shuffle brings the sessions to the URLs.
+    assert _shuffles(streaming.place_urls(new, urls, merged, "ip")) == 3
