@@ -94,3 +94,13 @@ def test_streamed_urls_are_shuffled_once_to_be_placed_and_once_to_drop_repeats(s
     merged = spark.createDataFrame([], "ip string, start_s long, end_s long, end_hour long")
     # One more shuffle brings the sessions to the URLs.
     assert _shuffles(streaming.place_urls(new, urls, merged, "ip")) == 3
+
+
+def test_ordered_url_lists_need_no_shuffle_of_their_own_to_drop_repeats(spark, small_dir, plain_plans):
+    log = hits.load_hits(spark, small_dir)
+    urls = summarize.session_urls(log, "id", numbered=summarize.session_fragments(log, "id"), in_order=True)
+    # The hits for the fragments, the fragments by visitor and by hour, the URLs by hour, and the order.
+    assert _shuffles(urls) == 5
+    rows = [tuple(r) for r in urls.collect()]
+    assert rows == sorted(set(rows), key=lambda r: (r[0], r[1], r[2] is not None, (r[2] or "").encode()))
+    assert set(rows) == {tuple(r) for r in summarize.session_urls(log, "id").collect()}
