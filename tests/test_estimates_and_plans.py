@@ -104,3 +104,9 @@ def test_ordered_url_lists_need_no_shuffle_of_their_own_to_drop_repeats(spark, s
     rows = [tuple(r) for r in urls.collect()]
     assert rows == sorted(set(rows), key=lambda r: (r[0], r[1], r[2] is not None, (r[2] or "").encode()))
     assert set(rows) == {tuple(r) for r in summarize.session_urls(log, "id").collect()}
+
+
+def test_a_streamed_batch_shuffles_its_hits_once_to_cut_them_into_sessions(spark, small_dir, plain_plans):
+    stored = spark.createDataFrame([], streaming.session_schema("id"))
+    # The second shuffle brings stored sessions and new fragments together.
+    assert _shuffles(streaming.merge_hits(hits.load_hits(spark, small_dir), stored, "id")) == 2
