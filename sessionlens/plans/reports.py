@@ -83,7 +83,7 @@ def ip_reports(
     sessions: DataFrame, hits: DataFrame, numbered: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS
 ) -> dict[str, DataFrame]:
     """The five IP reports from IP session summaries, their fragments and the hits."""
-    urls = summarize.session_urls(hits.select("ip", "epoch_s", "url"), "ip", gap_seconds, numbered=numbered)
+    urls = summarize.session_urls(hits, "ip", gap_seconds, numbered=numbered)
     return {
         "sessonizedLogs": summarize.order_sessions(sessions, "ip"),
         "avgSessionTimePerIp": engagement.average_duration_per_key(sessions, "ip"),
@@ -97,10 +97,10 @@ def visitor_reports(
     sessions: DataFrame, hits: DataFrame, numbered: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS
 ) -> dict[str, DataFrame]:
     """The four fingerprint reports from fingerprint session summaries, their fragments and the hits."""
-    urls = summarize.session_urls(hits.select("id", "epoch_s", "url"), "id", gap_seconds, numbered=numbered)
+    urls = summarize.session_urls(hits, "id", gap_seconds, numbered=numbered, in_order=True)
     return {
         "sessonizedLogsById": summarize.order_sessions(sessions, "id"),
-        "uniqueURLPerSessionById": urls.orderBy("id", "session_id"),
+        "uniqueURLPerSessionById": urls,
         "topEngagedUsersByDurationById": engagement.most_engaged(sessions, "id", by="max"),
         "topEngagedUsersByAvgDurationById": engagement.most_engaged(sessions, "id", by="avg"),
     }
