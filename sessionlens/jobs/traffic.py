@@ -70,7 +70,7 @@ FROM views JOIN ends USING (id, session_id) GROUP BY url
 
 def page_entries_and_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each URL, how many visitor sessions see it, start on it, end on it or see nothing else."""
-    return traffic.page_entries_and_exits(traffic.page_views(load_hits(spark, data_dir)))
+    return traffic.page_entries_and_exits(traffic.page_hits(load_hits(spark, data_dir)))
 
 
 PAGE_TRANSITIONS_SQL = with_hits(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens import functions as SF
-from sessionlens.operators.sessionize import attach_sessions, session_map, slice_width
+from sessionlens.operators.sessionize import hit_fragments, place_in_sessions
 from sessionlens.schema import DEFAULT_GAP_SECONDS
 from sessionlens.sources.tables import stored
 
@@ -82,54 +82,49 @@ def returning_visitors_by_day(hits: DataFrame, key: str = "id") -> DataFrame:
     return counts.withColumn("share", F.col("visitors") / everyone)
 
 
-def page_views(hits: DataFrame, key: str = "id", gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """Distinct ``key, session_id, request_timestamp, url`` with ``views``, the hits that are equal in all four.
+def page_hits(hits: DataFrame, key: str = "id", gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """``key, session_id, request_timestamp, url`` of each hit with a time and a URL, and ``views``, 1 for each.
 
-    Sessions are formed from all hits; only those with a time and a URL are returned.
+    Sessions are formed from all hits.
     """
-    slices = session_map(hits, key, gap_seconds)
     seen = hits.where(F.col("epoch_s").isNotNull() & F.col("url").isNotNull())
-    views = seen.groupBy(key, "epoch_s", "request_timestamp", "url").agg(F.count(F.lit(1)).alias("views"))
-    placed = attach_sessions(views, slices, key, slice_width(gap_seconds))
-    return placed.select(key, "session_id", "request_timestamp", "url", "views")
+    seen = seen.select(key, "epoch_s", "request_timestamp", "url")
+    placed = place_in_sessions(seen, hit_fragments(hits, key, gap_seconds), key)
+    return placed.select(key, "session_id", "request_timestamp", "url", F.lit(1).alias("views"))
+
+
+def page_views(hits: DataFrame, key: str = "id", gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Distinct :func:`page_hits` with ``views``, the hits that are equal in all four columns."""
+    placed = page_hits(hits, key, gap_seconds)
+    return placed.groupBy(key, "session_id", "request_timestamp", "url").agg(F.count(F.lit(1)).alias("views"))
 
 
 def page_entries_and_exits(views: DataFrame, key: str = "id") -> DataFrame:
     """Hits and sessions of each URL, and the sessions that start on it, end on it or see no other.
 
-    ``views`` come from :func:`page_views`; a session's hits are ordered by
-    time, then URL.  First and last pages are found by aggregation, so a
-    session of any length is summed up in parts.
+    ``views`` come from :func:`page_hits` or :func:`page_views`; a session's
+    hits are ordered by time, then URL.  They are summed up to one row per
+    session and URL first, so the window over a session holds its distinct pages only.
     """
     pages = views.groupBy(key, "session_id", "url").agg(
         F.sum("views").alias("requests"),
         F.min("request_timestamp").alias("first_ts"),
         F.max("request_timestamp").alias("last_ts"),
     )
-    sessions = pages.groupBy(key, "session_id").agg(
-        F.min(F.struct("first_ts", "url")).alias("first"),
-        F.max(F.struct("last_ts", "url")).alias("last"),
-        F.count(F.lit(1)).alias("pages"),
-    )
-    none, one = F.lit(0), F.lit(1)
-    seen = pages.select("url", "requests", one.alias("sessions"), none.alias("entries"), none.alias("exits"), none.alias("single"))
-    single = (F.col("pages") == 1).cast("int")
-    ends = F.explode(
-        F.array(
-            F.struct(F.col("first.url").alias("url"), one.alias("entries"), none.alias("exits"), single.alias("single")),
-            F.struct(F.col("last.url").alias("url"), none.alias("entries"), one.alias("exits"), none.alias("single")),
-        )
-    )
-    ends = sessions.select(ends.alias("end")).select(
-        "end.url", F.lit(0).cast("bigint").alias("requests"), none.alias("sessions"), "end.entries", "end.exits", "end.single"
+    session = Window.partitionBy(key, "session_id")
+    marked = pages.select(
+        "url",
+        "requests",
+        F.min(F.struct("first_ts", "url")).over(session)["url"].alias("first"),
+        F.max(F.struct("last_ts", "url")).over(session)["url"].alias("last"),
+        F.count(F.lit(1)).over(session).alias("pages"),
     )
-    totals = seen.unionByName(ends).groupBy("url")
-    return totals.agg(
+    return marked.groupBy("url").agg(
         F.sum("requests").alias("requests"),
-        F.sum("sessions").alias("sessions"),
-        F.sum("entries").alias("entries"),
-        F.sum("exits").alias("exits"),
-        F.sum("single").alias("single_page_sessions"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("first") == F.col("url")).alias("entries"),
+        F.count_if(F.col("last") == F.col("url")).alias("exits"),
+        F.count_if(F.col("pages") == 1).alias("single_page_sessions"),
     )
 
 

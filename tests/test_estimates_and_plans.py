@@ -106,6 +106,11 @@ def test_ordered_url_lists_need_no_shuffle_of_their_own_to_drop_repeats(spark, s
     assert set(rows) == {tuple(r) for r in summarize.session_urls(log, "id").collect()}
 
 
+def test_page_entries_shuffle_the_hits_three_times(spark, small_dir, plain_plans):
+    # Twice to place them in sessions, once to sum them up; then the pages by session and by URL, and the fragments twice.
+    assert _shuffles(traffic.page_entries_and_exits(spark, small_dir)) == 7
+
+
 def test_a_streamed_batch_shuffles_its_hits_once_to_cut_them_into_sessions(spark, small_dir, plain_plans):
     stored = spark.createDataFrame([], streaming.session_schema("id"))
     # The second shuffle brings stored sessions and new fragments together.
