@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from sessionlens.plans.daily import on_days
 from sessionlens.plans.reports import IP_REPORTS, TOP_IPS, VISITOR_REPORTS
 from sessionlens.schema import DEFAULT_GAP_SECONDS
 from sessionlens.sources.reports import CSV_OPTIONS, read_report
-from sessionlens.sources.tables import new_run_folder
+from sessionlens.sources.tables import stored
 
 
 def _ranked(sessions: DataFrame, key: str, by: str, limit: int | None = None) -> DataFrame:
@@ -35,21 +36,32 @@ def _ranked(sessions: DataFrame, key: str, by: str, limit: int | None = None) ->
     return measured.orderBy("day", *order)
 
 
-def _reports(hits: DataFrame, key: str, gap_seconds: int) -> dict[str, DataFrame]:
-    spark, keys = hits.sparkSession, ["day", key]
-    path = f"{new_run_folder(spark, 'day-fragments')}/{key}"
-    summarize.session_fragments(hits, keys, gap_seconds).write.parquet(path)
-    fragments = spark.read.parquet(path)
-    sessions = summarize.summaries_from_fragments(fragments, keys)
-    urls = summarize.session_urls(hits.select(*keys, "epoch_s", "url"), keys, gap_seconds, numbered=fragments)
+def _reports(
+    hits: DataFrame, fragments: DataFrame, sessions: DataFrame, key: str, gap_seconds: int
+) -> dict[str, DataFrame]:
+    keys = ["day", key]
+    urls = summarize.session_urls(hits, keys, gap_seconds, numbered=fragments, in_order=True)
     limit = TOP_IPS if key == "ip" else None
     made = [summarize.order_sessions(sessions, keys)]
     if key == "ip":
         made.append(sessions.groupBy(keys).agg(F.avg("duration").alias("avg_duration")).orderBy(*keys))
-    made += [urls.orderBy(*keys, "session_id"), _ranked(sessions, key, "max", limit), _ranked(sessions, key, "avg", limit)]
+    made += [urls, _ranked(sessions, key, "max", limit), _ranked(sessions, key, "avg", limit)]
     return dict(zip(IP_REPORTS if key == "ip" else VISITOR_REPORTS, made))
 
 
+def _write_days(report: DataFrame, root: str, name: str, days: Sequence[dt.date] | None) -> DataFrame:
+    """Write one report, or the given days of it, and return its rows per day as written."""
+    if days is None:
+        report.write.partitionBy("day").options(**CSV_OPTIONS).csv(f"{root}/{name}")
+    for day in days or ():
+        one = report.where(F.col("day") == F.lit(day)).drop("day")
+        one.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{root}/{name}/day={day.isoformat()}")
+    written = read_report(report.sparkSession, f"{root}/{name}", report.schema)
+    if days is not None:
+        written = written.where(F.col("day").isin(list(days)))
+    return written.groupBy("day").agg(F.count(F.lit(1)).alias("row_count")).select("day", F.lit(name).alias("report"), "row_count")
+
+
 def write_report_days(
     hits: DataFrame, root: str, days: Sequence[dt.date] | None = None, gap_seconds: int = DEFAULT_GAP_SECONDS
 ) -> DataFrame:
@@ -61,23 +73,20 @@ def write_report_days(
     """
     if days is not None:
         hits = hits.where(on_days(F.col("request_timestamp"), days))
-    spark = hits.sparkSession
     timed = hits.where(F.col("request_timestamp").isNotNull()).withColumn("day", SF.utc_day("epoch_s"))
     columns = ["day", "ip", "id", "url", "request_timestamp", "epoch_s", "processing_time", "bytes_exchanged"]
-    path = f"{new_run_folder(spark, 'day-hits')}/hits"
-    timed.select(*columns).write.parquet(path)
-    timed = spark.read.parquet(path)
+    timed = stored(timed.select(*columns), "day-hits")
     counts = []
-    for name, report in (_reports(timed, "ip", gap_seconds) | _reports(timed, "id", gap_seconds)).items():
-        if days is None:
-            report.write.partitionBy("day").options(**CSV_OPTIONS).csv(f"{root}/{name}")
-        for day in days or ():
-            one = report.where(F.col("day") == F.lit(day)).drop("day")
-            one.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{root}/{name}/day={day.isoformat()}")
-        written = read_report(spark, f"{root}/{name}", report.schema)
-        if days is not None:
-            written = written.where(F.col("day").isin(list(days)))
-        counts.append(written.groupBy("day").agg(F.count(F.lit(1)).alias("row_count")).select("day", F.lit(name).alias("report"), "row_count"))
+    for key in ("ip", "id"):
+        # Kept as they are laid out, by day and key, so the reports need no shuffle to sum them up.
+        fragments = summarize.session_fragments(timed, ["day", key], gap_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+        sessions = summarize.summaries_from_fragments(fragments, ["day", key]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, report in _reports(timed, fragments, sessions, key, gap_seconds).items():
+                counts.append(_write_days(report, root, name, days))
+        finally:
+            sessions.unpersist()
+            fragments.unpersist()
     out = counts[0]
     for df in counts[1:]:
         out = out.unionByName(df)

@@ -111,6 +111,17 @@ def test_page_entries_shuffle_the_hits_three_times(spark, small_dir, plain_plans
     assert _shuffles(traffic.page_entries_and_exits(spark, small_dir)) == 7
 
 
+def test_day_reports_sum_up_kept_sessions_without_a_shuffle(spark, small_dir, plain_plans):
+    log = hits.load_hits(spark, small_dir).where("epoch_s IS NOT NULL").withColumn("day", F.lit(dt.date(2026, 5, 4)))
+    fragments = summarize.session_fragments(log, ["day", "ip"]).persist()
+    kept = summarize.summaries_from_fragments(fragments, ["day", "ip"]).persist()
+    mean = daily_reports._reports(log, fragments, kept, "ip", 900)["avgSessionTimePerIp"]
+    # The order is the only shuffle besides those under the kept sessions.
+    assert _shuffles(mean) == _shuffles(kept) + 1
+    kept.unpersist()
+    fragments.unpersist()
+
+
 def test_a_streamed_batch_shuffles_its_hits_once_to_cut_them_into_sessions(spark, small_dir, plain_plans):
     stored = spark.createDataFrame([], streaming.session_schema("id"))
     # The second shuffle brings stored sessions and new fragments together.
