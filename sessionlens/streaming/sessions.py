@@ -30,9 +30,9 @@ the threshold of one of its hits.  Each micro-batch (``foreachBatch``):
    few very late rows thus read and rewrite a few old hours, not every later one;
 5. writes the sessions of those hours as version ``v=<batch id>``, one
    folder per end hour, with their URL rows placed by joining on (key,
-   hour), never by a window, and then a manifest naming, for every hour,
-   the folder that holds it: other hours keep the folders of earlier
-   versions.
+   hour), never by a window, and filed in the shuffle that drops repeats, and
+   then a manifest naming, for every hour, the folder that holds it: other
+   hours keep the folders of earlier versions.
 
 The manifest is the commit point.  A replayed batch finds its manifest and
 does nothing, and each version is built only from the last committed
@@ -82,6 +82,9 @@ MANIFEST_SCHEMA = T.StructType(
 STREAM_SCHEMA = "stream string"
 
 
+# Spark skips files written over a week before the newest one unless told otherwise; late files count here.
+MAX_FILE_AGE = "36500d"
+
 class StoredHour(NamedTuple):
     """Where a table keeps the sessions that end in an hour, and the second at which the earliest of them starts."""
 
@@ -92,8 +95,8 @@ class StoredHour(NamedTuple):
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The access-log files arriving in ``path`` as a stream of typed rows."""
-    reader = spark.readStream.schema(ACCESS_LOG_SCHEMA)
+    """The access-log files arriving in ``path`` (a folder or a glob) as a stream of typed rows."""
+    reader = spark.readStream.schema(ACCESS_LOG_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -101,7 +104,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 def read_log_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw log text files arriving in ``path`` as a stream of typed rows (blank lines skipped)."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return parse_log_lines(reader.text(path).withColumnRenamed("value", "line"))
@@ -220,12 +223,14 @@ def touched_hours(merged: DataFrame) -> list[int]:
     return sorted(r["hour"] for r in hours.distinct().collect())
 
 
-def place_urls(hits: DataFrame, urls: DataFrame, merged: DataFrame, key: str) -> DataFrame:
+def place_urls(hits: DataFrame, urls: DataFrame, merged: DataFrame, key: str, parts: int = 1) -> DataFrame:
     """Stored URL rows of ``merged`` sessions from the stored ``urls`` and the new ``hits``.
 
     Every URL row moves to the merged session that covers its second.  The join
     is by key and hour, in which a key has only a few sessions, so URL rows are
-    shuffled once to be placed and once to drop repeats.
+    shuffled once to be placed and once to drop repeats.  The second shuffle
+    also brings each end hour's rows together, in ``parts`` parts, so that they
+    can be written by hour as they are.
     """
     points = urls.select(key, F.col("start_s").alias("s"), "url").unionByName(
         hits.select(key, F.col("epoch_s").alias("s"), "url")
@@ -234,7 +239,9 @@ def place_urls(hits: DataFrame, urls: DataFrame, merged: DataFrame, key: str) ->
     session_hours = merged.select(key, F.explode(covered).alias("_hour"), "start_s", "end_s", PARTITION_COLUMN)
     placed = points.withColumn("_hour", _end_hour(F.col("s"))).join(session_hours, [key, "_hour"])
     placed = placed.where(F.col("s").between(F.col("start_s"), F.col("end_s")))
-    return placed.select(key, "start_s", "url", PARTITION_COLUMN).distinct()
+    part = F.pmod(F.hash(key, "start_s", "url"), F.lit(parts)).alias("_part")
+    filed = placed.select(key, "start_s", "url", PARTITION_COLUMN, part).repartition(PARTITION_COLUMN, "_part")
+    return filed.distinct().drop("_part")
 
 
 def number_sessions(stored: DataFrame, key: str) -> DataFrame:
@@ -369,7 +376,7 @@ class SessionStream:
 
                 def write(table: str, root: str, df: DataFrame) -> str:
                     """Write the rows of the changed hours, split by hour, and enter their folders."""
-                    written = write_version(spark, df.hint("rebalance", PARTITION_COLUMN), root, batch_id, PARTITION_COLUMN)
+                    written = write_version(spark, df, root, batch_id, PARTITION_COLUMN)
                     folders = partition_folders(spark, written, PARTITION_COLUMN)
                     entries.extend(StoredHour(h, table, p, firsts[h]) for h, p in folders)
                     return written
@@ -377,12 +384,14 @@ class SessionStream:
                 if self.keep_urls:
                     url_folders = [e.path for e in near if e.table == "urls" and e.end_hour in rewrite]
                     urls = _read_folders(spark, url_folders, url_schema(self.key))
-                    new_urls = place_urls(hits, urls, rewritten, self.key)
+                    # A few parts for each task keep the tasks even.
+                    parts = -(-4 * int(spark.conf.get("spark.sql.shuffle.partitions")) // len(touched))
+                    new_urls = place_urls(hits, urls, rewritten, self.key, parts)
                     written = spark.read.schema(new_urls.schema).parquet(write("urls", self.urls_root, new_urls))
                     counts = written.groupBy(self.key, "start_s", PARTITION_COLUMN).agg(F.count("url").alias("unique_urls"))
-                    write("url_counts", self.url_counts_root, counts)
+                    write("url_counts", self.url_counts_root, counts.hint("rebalance", PARTITION_COLUMN))
                 new_sessions = rewritten.select(*session_schema(self.key).fieldNames(), PARTITION_COLUMN)
-                write("sessions", self.sessions_root, new_sessions)
+                write("sessions", self.sessions_root, new_sessions.hint("rebalance", PARTITION_COLUMN))
             finally:
                 merged.unpersist()
             self._commit(spark, entries, batch_id)

@@ -96,6 +96,17 @@ def test_streamed_urls_are_shuffled_once_to_be_placed_and_once_to_drop_repeats(s
     assert _shuffles(streaming.place_urls(new, urls, merged, "ip")) == 3
 
 
+def test_streamed_urls_leave_the_last_shuffle_filed_by_hour(spark, plain_plans):
+    new = spark.createDataFrame([("a", s, f"/{s % 50}") for s in range(0, 7200, 10)], "ip string, epoch_s long, url string")
+    urls = spark.createDataFrame([("a", 0, "/0"), ("a", 0, None)], streaming.url_schema("ip"))
+    merged = spark.createDataFrame([("a", 0, 3599, 0), ("a", 3600, 7199, 1)], "ip string, start_s long, end_s long, end_hour long")
+    placed = streaming.place_urls(new, urls, merged, "ip")
+    assert placed.count() == 5 + 5 + 1
+    # All rows of an hour are in one partition, so writing by hour needs no further shuffle.
+    where = placed.withColumn("_at", F.spark_partition_id()).groupBy("end_hour").agg(F.count_distinct("_at"))
+    assert sorted(map(tuple, where.collect())) == [(0, 1), (1, 1)]
+
+
 def test_ordered_url_lists_need_no_shuffle_of_their_own_to_drop_repeats(spark, small_dir, plain_plans):
     log = hits.load_hits(spark, small_dir)
     urls = summarize.session_urls(log, "id", numbered=summarize.session_fragments(log, "id"), in_order=True)

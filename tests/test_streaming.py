@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,6 +70,19 @@ def test_stream_equals_batch_after_a_restart(spark):
     assert sorted(map(repr, state.unique_url_counts(spark).collect())) == sorted(map(repr, expected_counts.collect()))
 
 
+def test_files_written_long_before_the_newest_one_are_read(spark, tmp_path):
+    state = streaming.SessionStream(f"{tmp_path}/state")
+    for days_ago, rows in ((0, DELIVERIES[0]), (30, DELIVERIES[1])):
+        before = set(tmp_path.glob("incoming/*.parquet"))
+        _deliver(spark, f"{tmp_path}/incoming", [rows])
+        for file in set(tmp_path.glob("incoming/*.parquet")) - before:
+            written = file.stat().st_mtime - days_ago * 86400
+            os.utime(file, (written, written))
+        _run(spark, state, f"{tmp_path}/incoming")
+    expected = _batch_sessions_of(spark, DELIVERIES[0] + DELIVERIES[1], "ip")
+    assert sorted(map(repr, state.sessions(spark).collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_a_stream_with_a_new_checkpoint_is_refused(spark):
     root = new_run_folder(spark, "test-stream")
     source = f"{root}/incoming"
