@@ -20,7 +20,8 @@ more than the threshold, so a batch can only change sessions that lie within
 the threshold of one of its hits.  Each micro-batch (``foreachBatch``):
 
 1. cuts its hits into session fragments by key and hour, so a hot key adds a
-   few rows per hour however many hits it has;
+   few rows per hour however many hits it has, and keeps only those (and the
+   hits for URL lists);
 2. reads the stored sessions of the hours that a new hit can touch: the
    manifest knows from when to when an hour's sessions reach;
 3. merges stored sessions and fragments per key with a running maximum over a
@@ -81,10 +82,10 @@ MANIFEST_SCHEMA = T.StructType(
 
 STREAM_SCHEMA = "stream string"
 
-
 # Spark skips files written over a week before the newest one unless told otherwise; late files count here.
 MAX_FILE_AGE = "36500d"
 
+
 class StoredHour(NamedTuple):
     """Where a table keeps the sessions that end in an hour, and the second at which the earliest of them starts."""
 
@@ -157,6 +158,7 @@ def merge_hits(
     sessions: DataFrame,
     key: str,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
+    fragments: DataFrame | None = None,
 ) -> DataFrame:
     """Merged sessions after adding ``hits`` to stored ``sessions``.
 
@@ -164,8 +166,11 @@ def merge_hits(
     the stored columns, ``start_s``/``end_s``, its ``end_hour``, ``_changed``
     (1 when a new hit lies in it) and ``_stored_hours``, the hours in which its
     stored parts ended.  Sessions that the batch does not touch come out
-    unchanged: their intervals are already apart.
+    unchanged: their intervals are already apart.  ``fragments`` may pass the
+    hits' measured fragments if they are already there.
     """
+    if fragments is None:
+        fragments = summarize.measured_fragments(hits, key, gap_seconds)
     intervals = sessions.select(
         key,
         F.unix_seconds("start_time").alias("start_s"),
@@ -177,7 +182,7 @@ def merge_hits(
         F.col("bytes_exchanged").alias("bytes"),
         F.lit(0).alias("_new"),
     ).unionByName(
-        summarize.measured_fragments(hits, key, gap_seconds).select(
+        fragments.select(
             key,
             F.col("_lo").alias("start_s"),
             F.col("_hi").alias("end_s"),
@@ -346,27 +351,35 @@ class SessionStream:
         table = spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1)
         write_version(spark, table, self.manifest_root, batch_id)
 
+    def timed_hits(self, log: DataFrame) -> DataFrame:
+        """The hits of ``log`` that have a time, with the columns that sessions need."""
+        hits = prepare.prepare_hits(log).where(F.col("epoch_s").isNotNull())
+        return hits.select(self.key, "epoch_s", "request_timestamp", "url", "processing_time", "bytes_exchanged")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch; a batch already applied is skipped."""
-        spark = batch.sparkSession
+        """Apply one micro-batch of log rows; a batch already applied is skipped."""
+        self.process_hits(self.timed_hits(batch), batch_id)
+
+    def process_hits(self, hits: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch of :meth:`timed_hits`; a batch already applied is skipped."""
+        spark = hits.sparkSession
         check_stream(spark, self.root)
         if _committed(spark, self.manifest_root, batch_id):
             return
         previous = self.manifest(spark, before=batch_id)
-        hits = (
-            prepare.prepare_hits(batch)
-            .where(F.col("epoch_s").isNotNull())
-            .select(self.key, "epoch_s", "request_timestamp", "url", "processing_time", "bytes_exchanged")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        if self.keep_urls:
+            hits = hits.persist(StorageLevel.MEMORY_AND_DISK)
+        fragments = summarize.measured_fragments(hits, self.key, self.gap_seconds, HOUR_SECONDS)
+        fragments = fragments.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            hit_hours = [r["h"] for r in hits.select(_end_hour(F.col("epoch_s")).alias("h")).distinct().collect()]
+            hit_hours = [r["_bucket"] for r in fragments.select("_bucket").distinct().collect()]
             if not hit_hours:
                 self._commit(spark, previous, batch_id)
                 return
             near = near_hits(previous, hit_hours, self.gap_seconds)
             stored = _read_folders(spark, [e.path for e in near if e.table == "sessions"], session_schema(self.key))
-            merged = merge_hits(hits, stored, self.key, self.gap_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+            merged = merge_hits(hits, stored, self.key, self.gap_seconds, fragments)
+            merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 touched = touched_hours(merged)
                 rewrite = set(touched)
@@ -396,11 +409,16 @@ class SessionStream:
                 merged.unpersist()
             self._commit(spark, entries, batch_id)
         finally:
+            fragments.unpersist()
             hits.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
-        """Start the stream with this state; ``available_now`` processes what is there and stops."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint")
+        """Start the stream with this state; ``available_now`` processes what is there and stops.
+
+        Hits are prepared in the stream itself, so that its files are read for the columns needed only.
+        """
+        writer = self.timed_hits(stream).writeStream.foreachBatch(self.process_hits)
+        writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 

@@ -70,6 +70,15 @@ def test_stream_equals_batch_after_a_restart(spark):
     assert sorted(map(repr, state.unique_url_counts(spark).collect())) == sorted(map(repr, expected_counts.collect()))
 
 
+def test_a_stream_reads_only_the_columns_of_sessions(spark):
+    root = new_run_folder(spark, "test-stream")
+    _deliver(spark, f"{root}/incoming", DELIVERIES[:1])
+    query = streaming.SessionStream(f"{root}/state").start(streaming.read_log_stream(spark, f"{root}/incoming"))
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "user_agent" in plan and "ssl_cipher" not in plan
+
+
 def test_files_written_long_before_the_newest_one_are_read(spark, tmp_path):
     state = streaming.SessionStream(f"{tmp_path}/state")
     for days_ago, rows in ((0, DELIVERIES[0]), (30, DELIVERIES[1])):
